@@ -74,8 +74,10 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return samples(spark, data_dir).orderBy(*SAMPLE_KEY).limit(n)
 
 
-SORT_ORDER = [F.col("orbit").asc(), F.col("alt_temp").asc_nulls_last(),
-              F.col("inout").asc(), F.col("level").asc()]
+def sort_order() -> list:
+    """Orbit, then altitude with missing altitudes last, direction and level."""
+    return [F.col("orbit").asc(), F.col("alt_temp").asc_nulls_last(),
+            F.col("inout").asc(), F.col("level").asc()]
 
 
 def sort_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,7 +88,7 @@ def sort_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     derived from per-partition counts, so no step orders everything in one task.
     """
     path = out_dir or work_dir(spark, "sorted_samples")
-    sorted_with_ids(samples(spark, data_dir), SORT_ORDER).write.mode("overwrite").parquet(path)
+    sorted_with_ids(samples(spark, data_dir), sort_order()).write.mode("overwrite").parquet(path)
     written = spark.read.parquet(path)
     return with_global_positions(written, "seq", "pos").select("pos", *SAMPLE_COLUMNS)
 

@@ -53,8 +53,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         checks.append((c, ok))
 
     orb = fields["orbit"]
-    orb_num = F.when(~_missing(orb) & orb.rlike(r"^[+-]?[0-9]+(\.0*)?$"), orb.cast("double"))
-    orb_ok = _missing(orb) | (orb_num.isNotNull() & (F.abs(orb_num) < F.lit(2.0e9)))
+    orb_num = F.when(~_missing(orb) & orb.rlike(_NUMBER), orb.cast("double"))
+    orb_ok = _missing(orb) | (orb_num.isNotNull() & (orb_num == F.floor(orb_num))
+                              & (F.abs(orb_num) < F.lit(2.0e9)))
     parsed["orbit"] = F.when(orb_ok & orb_num.isNotNull(), orb_num.cast("int"))
     checks.append(("orbit", orb_ok))
 
