@@ -353,3 +353,21 @@ WITH {DISTINCT_SAMPLES}
 SELECT alt_temp, temp, pressure, lat, lon, lst, unixtime, alt_den, density, orbit, inout, datetime
 FROM s
 """
+
+STABILITY_PROFILE_SQL = f"""
+WITH {DISTINCT_SAMPLES},
+first AS (SELECT DISTINCT orbit FROM s WHERE inout = 'o' AND orbit BETWEEN 700 AND 899
+          ORDER BY orbit LIMIT 30),
+s2 AS (SELECT * FROM s WHERE inout = 'o' AND orbit IN (SELECT orbit FROM first)),
+{GRADIENT.replace("FROM s WHERE", "FROM s2 WHERE")}, {EDGES_1KM},
+q AS (
+  SELECT (e1k.e0 + e1k.e1) / 2 AS bin_mid, count(temp) AS count,
+         avg(alt_temp) AS alt_mean, median(alt_temp) AS alt_med, stddev_samp(alt_temp) AS alt_std,
+         avg(temp) AS temp_mean, median(temp) AS temp_med, stddev_samp(temp) AS temp_std,
+         avg(n2_const) AS n2_mean, median(n2_const) AS n2_med, stddev_samp(n2_const) AS n2_std,
+         CASE WHEN count(temp) > 0 THEN count(*) FILTER (WHERE n2_const < 0) / count(temp) END
+           AS frac_unstab
+  FROM b JOIN e1k ON b.alt_temp > e1k.e0 AND b.alt_temp <= e1k.e1
+  GROUP BY e1k.bin, e1k.e0, e1k.e1)
+SELECT * FROM q WHERE count > 10 AND bin_mid < 180
+"""

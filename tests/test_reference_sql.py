@@ -30,6 +30,7 @@ CASES = [
     (binned.bin_variability, samples_sql.BIN_VARIABILITY_SQL),
     (binned.bin_median_profile, samples_sql.BIN_MEDIAN_PROFILE_SQL),
     (binned.bin_summary, samples_sql.BIN_SUMMARY_SQL),
+    (binned.stability_profile, samples_sql.STABILITY_PROFILE_SQL),
     (binned.unstable_fraction, samples_sql.UNSTABLE_FRACTION_SQL),
     (binned.relative_perturbation, samples_sql.RELATIVE_PERTURBATION_SQL),
     (binned.profile_anomalies, samples_sql.PROFILE_ANOMALIES_SQL),
