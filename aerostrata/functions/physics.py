@@ -51,13 +51,20 @@ def uneven_gradient(value: Column | str, coord: Column | str,
     The ends are found from the existence of a neighbour row, not from its
     value, so a missing neighbour value gives NULL instead of switching to a
     one-sided estimate. One-point series, zero gaps and NULL inputs give NULL.
+
+    A single expression; ``with_gradient_column`` computes the same with each
+    neighbour fetched once, which is cheaper on large tables.
     """
     v = F.col(value) if isinstance(value, str) else value
     z = F.col(coord) if isinstance(coord, str) else coord
-    has_prev = F.lag(F.lit(1), 1).over(window).isNotNull()
-    has_next = F.lead(F.lit(1), 1).over(window).isNotNull()
-    v_prev, v_next = F.lag(v, 1).over(window), F.lead(v, 1).over(window)
-    z_prev, z_next = F.lag(z, 1).over(window), F.lead(z, 1).over(window)
+    return _gradient_formula(
+        v, z, F.lag(v, 1).over(window), F.lead(v, 1).over(window),
+        F.lag(z, 1).over(window), F.lead(z, 1).over(window),
+        F.lag(F.lit(1), 1).over(window).isNotNull(),
+        F.lead(F.lit(1), 1).over(window).isNotNull())
+
+
+def _gradient_formula(v, z, v_prev, v_next, z_prev, z_next, has_prev, has_next) -> Column:
     a = z - z_prev
     b = z_next - z
     interior = F.try_divide(a * a * v_next + (b * b - a * a) * v - b * b * v_prev,
@@ -69,6 +76,28 @@ def uneven_gradient(value: Column | str, coord: Column | str,
             .when(has_prev, last))
 
 
+def with_gradient_column(df, value: str, coord: Column | str, window: WindowSpec,
+                         out: str):
+    """Add ``out`` = d(value)/d(coord) along ``window`` (see uneven_gradient).
+
+    The six neighbour values are window columns of their own, computed once
+    per row, and the formula is a plain projection over them.
+    """
+    z = F.col(coord) if isinstance(coord, str) else coord
+    n = {"_gz": z}
+    staged = df.withColumns(n)
+    staged = staged.withColumns({
+        "_gvp": F.lag(value, 1).over(window), "_gvn": F.lead(value, 1).over(window),
+        "_gzp": F.lag("_gz", 1).over(window), "_gzn": F.lead("_gz", 1).over(window),
+        "_ghp": F.lag(F.lit(1), 1).over(window), "_ghn": F.lead(F.lit(1), 1).over(window),
+    })
+    grad = _gradient_formula(F.col(value), F.col("_gz"), F.col("_gvp"), F.col("_gvn"),
+                             F.col("_gzp"), F.col("_gzn"), F.col("_ghp").isNotNull(),
+                             F.col("_ghn").isNotNull())
+    return staged.withColumn(out, grad).drop("_gz", "_gvp", "_gvn", "_gzp", "_gzn",
+                                            "_ghp", "_ghn")
+
+
 def static_stability(dtdz: Column, t: Column, g: Column) -> Column:
     """Static stability dT/dz + g / cp(T), in K per metre."""
     return dtdz + F.try_divide(g, specific_heat(t))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aerostrata.functions.binning import BinAxis
 from aerostrata.operators.binned import with_bin
 from aerostrata.schema import PROFILE_KEY
+from aerostrata.session import checkpoint_root
 
 
 def profile_vectors(samples: DataFrame, axis: BinAxis) -> DataFrame:
@@ -45,7 +46,12 @@ def cluster_profiles(samples: DataFrame, axis: BinAxis, k: int = 4,
     Returns orbit, inout, cluster, covered (bins observed), distance to the
     cluster centre (K) and the centre profile as an array over the axis.
     """
-    vectors = profile_vectors(samples, axis).withColumn("features", array_to_vector("shape"))
+    checkpoint_root(samples.sparkSession)
+    # k-means passes over its input once per iteration: materialise the
+    # per-profile vectors (one short row per profile) instead of re-running
+    # the deduplication and binning every pass.
+    vectors = profile_vectors(samples, axis).withColumn(
+        "features", array_to_vector("shape")).checkpoint()
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(vectors)
     centres = model.clusterCenters()

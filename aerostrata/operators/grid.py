@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.functions.binning import BinAxis
 from aerostrata.functions.physics import (MARS, Planet, buoyancy_frequency_sq,
-                                          gravity, uneven_gradient)
+                                          gravity, with_gradient_column)
 from aerostrata.operators.binned import temp_stats
 
 
@@ -28,23 +28,35 @@ def grid_stats(samples: DataFrame, x_col: str, x_axis: BinAxis, y_col: str,
         cols.append(F.col(alt_col).alias("_alt"))
         aggs.append(F.avg("_alt").alias("alt_mean"))
     binned = y_axis.assign(x_axis.assign(samples.select(*cols), "_x", "x_bin"), "_y", "y_bin")
-    binned = binned.where(F.col("x_bin").isNotNull() & F.col("y_bin").isNotNull())
-    cells = binned.groupBy("x_bin", "y_bin").agg(*aggs)
+    cells = binned_groups(binned, ["x_bin", "y_bin"], aggs)
     return cells.withColumns({"x_mid": x_axis.mid(F.col("x_bin")),
                               "y_mid": y_axis.mid(F.col("y_bin"))})
 
 
+def binned_groups(binned: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
+    """Aggregate per bin keys and keep only groups whose keys are all set.
+
+    Samples without a bin fall into NULL-keyed groups that are dropped after
+    the aggregation. Filtering before it would let the optimizer copy the
+    bin expressions into the pushed-down predicate and evaluate them twice.
+    """
+    ok = F.lit(True)
+    for k in keys:
+        ok = ok & F.col(k).isNotNull()
+    out = binned.groupBy(*keys).agg(*aggs, F.min(ok).alias("_keys_ok"))
+    return out.where(F.col("_keys_ok")).drop("_keys_ok")
+
+
 def with_series_buoyancy(df: DataFrame, partition: list[str], order: str,
                          t_col: str, z_m: Column, out: str = "n2",
                          planet: Planet = MARS) -> DataFrame:
     """N^2 of a mean profile: differentiate ``t_col`` against height ``z_m``
     (metres) along ``order`` within each ``partition`` group, with g(z)."""
     w = Window.partitionBy(*partition).orderBy(order) if partition else Window.orderBy(order)
-    z = z_m
-    df = df.withColumn("_z", z)
-    dtdz = uneven_gradient(F.col(t_col), F.col("_z"), w)
+    df = with_gradient_column(df.withColumn("_z", z_m), t_col, "_z", w, "_dtdz")
     g = gravity(F.col("_z"), planet)
-    return df.withColumn(out, buoyancy_frequency_sq(dtdz, F.col(t_col), g)).drop("_z")
+    return df.withColumn(out, buoyancy_frequency_sq(F.col("_dtdz"), F.col(t_col), g)).drop(
+        "_z", "_dtdz")
 
 
 def pooled_and_cells(samples: DataFrame, x_col: str, x_axis: BinAxis, y_col: str,
@@ -55,14 +67,17 @@ def pooled_and_cells(samples: DataFrame, x_col: str, x_axis: BinAxis, y_col: str
     The pooled profile includes samples whose x value has no bin.
     """
     base = samples.select(F.col(x_col).alias("_x"), F.col("temp"), F.col(y_col).alias("_y"))
-    binned = y_axis.assign(x_axis.assign(base, "_x", "x_bin"), "_y", "y_bin").where(
-        F.col("y_bin").isNotNull())
+    binned = y_axis.assign(x_axis.assign(base, "_x", "x_bin"), "_y", "y_bin")
+    binned = binned.withColumns({"_x_ok": F.col("x_bin").isNotNull(),
+                                 "_y_ok": F.col("y_bin").isNotNull()})
     sets = binned.groupingSets([["x_bin", "y_bin"], ["y_bin"]], "x_bin", "y_bin").agg(
-        *temp_stats(), F.avg("_y").alias("y_mean"), F.grouping_id().alias("_gid"))
+        *temp_stats(), F.avg("_y").alias("y_mean"), F.grouping_id().alias("_gid"),
+        F.min(F.col("_y_ok")).alias("_y_ok"), F.min(F.col("_x_ok")).alias("_x_ok"))
     sets = sets.withColumn("level", F.when(F.col("_gid") == 0, F.lit("cell"))
                            .otherwise(F.lit("pooled")))
-    cells_ok = (F.col("level") == F.lit("pooled")) | F.col("x_bin").isNotNull()
-    return sets.where(cells_ok).drop("_gid").withColumn("y_mid", y_axis.mid(F.col("y_bin")))
+    keep = F.col("_y_ok") & ((F.col("level") == F.lit("pooled")) | F.col("_x_ok"))
+    return sets.where(keep).drop("_gid", "_x_ok", "_y_ok").withColumn(
+        "y_mid", y_axis.mid(F.col("y_bin")))
 
 
 def every_nth_x_bin(grid: DataFrame, n: int = 3) -> DataFrame:

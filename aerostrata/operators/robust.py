@@ -31,8 +31,11 @@ def sigma_clip(binned: DataFrame, group: list[str], value: str = "temp",
     Stops for a group after a round that removes nothing or when fewer than
     two values remain.
     """
-    vals = binned.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     checkpoint_root(binned.sparkSession)
+    # Every round re-reads the values; materialise just (group, value) once so
+    # that rounds do not repeat the upstream deduplication shuffle.
+    vals = binned.select(*group, F.col(value).alias("_v")).where(
+        F.col("_v").isNotNull()).checkpoint()
     # Per-group state: the (mean, threshold) of every round that removed
     # something, and whether the group is done.
     state = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_total")).withColumns({

@@ -14,7 +14,7 @@ the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.binning import BinAxis
@@ -29,34 +29,47 @@ GRID_COLUMNS = ["x_bin", "y_bin", "x_mid", "y_mid", "temp_mean", "temp_std",
                 "temp_count", "y_mean", "n2"]
 
 
+def orbit_range_raw(spark: SparkSession, data_dir: str, lo: int = 700,
+                    hi: int = 1000) -> DataFrame:
+    """Cleaned rows of orbits strictly between lo and hi, repeats kept."""
+    return raw_samples(spark, data_dir).where((F.col("orbit") > lo) & (F.col("orbit") < hi))
+
+
 def orbit_range_samples(spark: SparkSession, data_dir: str,
                         lo: int = 700, hi: int = 1000) -> DataFrame:
     """Distinct samples of orbits strictly between lo and hi."""
-    raw = raw_samples(spark, data_dir).where((F.col("orbit") > lo) & (F.col("orbit") < hi))
-    return distinct_samples(raw)
+    return distinct_samples(orbit_range_raw(spark, data_dir, lo, hi))
+
 
+def _extent(rows: DataFrame, col: str) -> Column:
+    """(lo, hi) of a column as one scalar subquery. Repeated rows cannot
+    change a least or greatest value, so this needs no deduplication."""
+    return rows.agg(F.struct(F.min(col).alias("lo"), F.max(col).alias("hi"))).scalar()
 
-def data_range_axis(samples: DataFrame, col: str, step: float) -> BinAxis:
+
+def data_range_axis(rows: DataFrame, col: str, step: float) -> BinAxis:
     """Fixed-step axis from the least value of ``col`` up to, not including,
-    its greatest value, as a scalar subquery over ``samples``."""
-    ext = samples.agg(F.struct(F.min(col).alias("lo"), F.max(col).alias("hi"))).scalar()
+    its greatest value, as a scalar subquery over ``rows``."""
+    ext = _extent(rows, col)
     return BinAxis.arange(ext["lo"], ext["hi"], step)
 
 
-def data_log_axis(samples: DataFrame, col: str, n_bins: int) -> BinAxis:
+def data_log_axis(rows: DataFrame, col: str, n_bins: int) -> BinAxis:
     """n_bins log-spaced bins between the least and greatest value of ``col``."""
-    ext = samples.agg(F.struct(F.min(col).alias("lo"), F.max(col).alias("hi"))).scalar()
+    ext = _extent(rows, col)
     return BinAxis.geometric(ext["lo"], ext["hi"], n_bins)
 
 
 def altitude_grid(samples: DataFrame, x_col: str, x_axis: BinAxis,
+                  extent_rows: DataFrame | None = None,
                   step: float = GRID_ALT_STEP) -> DataFrame:
     """Grid of x_col by data-driven altitude bins with per-x-bin buoyancy.
 
     The altitude range is taken before samples lacking temp, x or altitude
-    are dropped.
+    are dropped, from ``extent_rows`` when given (the same rows with repeats).
     """
-    y_axis = data_range_axis(samples, "alt_temp", step)
+    y_axis = data_range_axis(samples if extent_rows is None else extent_rows,
+                             "alt_temp", step)
     kept = samples.na.drop(subset=["temp", x_col, "alt_temp"])
     cells = grid_stats(kept, x_col, x_axis, "alt_temp", y_axis)
     cells = with_series_buoyancy(cells, ["x_bin"], "y_bin", "temp_mean",
@@ -64,19 +77,24 @@ def altitude_grid(samples: DataFrame, x_col: str, x_axis: BinAxis,
     return cells.select(*GRID_COLUMNS)
 
 
+def _orbit_grid(spark: SparkSession, data_dir: str, x_col: str, x_axis: BinAxis) -> DataFrame:
+    raw = orbit_range_raw(spark, data_dir)
+    return altitude_grid(distinct_samples(raw), x_col, x_axis, extent_rows=raw)
+
+
 def climatology_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longitude by altitude climatology of orbits 701-999 (the flagship)."""
-    return altitude_grid(orbit_range_samples(spark, data_dir), "lon", LON_10)
+    return _orbit_grid(spark, data_dir, "lon", LON_10)
 
 
 def climatology_grid_lat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latitude by altitude climatology of orbits 701-999."""
-    return altitude_grid(orbit_range_samples(spark, data_dir), "lat", LAT_10)
+    return _orbit_grid(spark, data_dir, "lat", LAT_10)
 
 
 def climatology_grid_lst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Local-solar-time by altitude climatology of orbits 701-999."""
-    return altitude_grid(orbit_range_samples(spark, data_dir), "lst", LST_10)
+    return _orbit_grid(spark, data_dir, "lst", LST_10)
 
 
 def climatology_grid_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +103,9 @@ def climatology_grid_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
     Cells are binned by pressure; the buoyancy of each longitude bin's
     cell-mean profile is taken against the cells' mean altitude.
     """
-    samples = orbit_range_samples(spark, data_dir)
-    y_axis = data_log_axis(samples, "pressure", GRID_PRESSURE_BINS)
+    raw = orbit_range_raw(spark, data_dir)
+    samples = distinct_samples(raw)
+    y_axis = data_log_axis(raw, "pressure", GRID_PRESSURE_BINS)
     kept = samples.na.drop(subset=["temp", "lon", "pressure"])
     cells = grid_stats(kept, "lon", LON_10, "pressure", y_axis, alt_col="alt_temp")
     cells = with_series_buoyancy(cells, ["x_bin"], "y_bin", "temp_mean",
@@ -101,17 +120,18 @@ def ls_altitude_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     The season of each sample comes from its orbit's row of the orbit table,
     joined on the orbit number after deduplication.
     """
-    samples = distinct_samples(raw_samples(spark, data_dir))
+    raw = raw_samples(spark, data_dir)
+    samples = distinct_samples(raw)
     orbits = read_table(spark, data_dir, "orbits").select(
         F.col("orbit").cast("int").alias("orbit"), F.nanvl(F.col("ls"), F.lit(None)).alias("ls"))
     with_ls = samples.join(orbits, "orbit", "left")
-    return altitude_grid(with_ls, "ls", LS_10)
+    return altitude_grid(with_ls, "ls", LS_10, extent_rows=raw)
 
 
 def _pooled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples = orbit_range_samples(spark, data_dir)
-    y_axis = data_range_axis(samples, "alt_temp", GRID_ALT_STEP)
-    kept = samples.na.drop(subset=["temp", "lon", "alt_temp"])
+    raw = orbit_range_raw(spark, data_dir)
+    y_axis = data_range_axis(raw, "alt_temp", GRID_ALT_STEP)
+    kept = distinct_samples(raw).na.drop(subset=["temp", "lon", "alt_temp"])
     return pooled_and_cells(kept, "lon", LON_10, "alt_temp", y_axis)
 
 

@@ -43,7 +43,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     text = normalized_line(F.col("line"))
     df = lines.withColumn("_text", text).withColumn("_f", F.split(F.col("_text"), ",", -1))
-    fields = {name: F.trim(F.get(F.col("_f"), i)) for i, name in enumerate(CSV_COLUMNS)}
+    # Trimmed fields as columns of their own, so every check below refers to
+    # a column instead of repeating the split-and-trim expression.
+    df = df.withColumns({f"_s_{name}": F.trim(F.get(F.col("_f"), i))
+                         for i, name in enumerate(CSV_COLUMNS)})
+    fields = {name: F.col(f"_s_{name}") for name in CSV_COLUMNS}
 
     parsed: dict[str, Column] = {}
     checks: list[tuple[str, Column]] = []
@@ -79,10 +83,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             .when(F.col("_text") == F.lit(""), F.lit("blank"))
             .when(reason.isNull(), F.lit("data"))
             .otherwise(F.lit("bad")))
-    out = df.withColumn("kind", kind).withColumn(
-        "reason", F.when(F.col("kind") == F.lit("bad"), reason))
-    return out.select(*[c for c in lines.columns], "kind", "reason",
+    record = F.struct(kind.alias("kind"), reason.alias("_reason"),
                       *[parsed[c].alias(c) for c in CSV_COLUMNS])
+    # The parsed record comes out of a one-element generator: filters on its
+    # fields (kind = 'data') stay above it instead of being pushed down and
+    # re-evaluating every check a second time.
+    out = df.select(*lines.columns, F.inline(F.array(record)))
+    return out.select(*lines.columns, "kind",
+                      F.when(F.col("kind") == F.lit("bad"), F.col("_reason")).alias("reason"),
+                      *CSV_COLUMNS)
 
 
 def typed_rows(classified: DataFrame) -> DataFrame:
