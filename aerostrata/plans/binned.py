@@ -230,8 +230,8 @@ def campaign_profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 5 km profile for every calendar month (UTC) of the mission."""
-    s = samples(spark, data_dir).where(F.col("datetime").isNotNull()).withColumns({
-        "year": F.year("datetime"), "month": F.month("datetime")})
+    s = distinct_samples(raw_samples(spark, data_dir).where(F.col("datetime").isNotNull()))
+    s = s.withColumns({"year": F.year("datetime"), "month": F.month("datetime")})
     binned = with_bin(s, ALT_5KM)
     stats = binned.groupBy("year", "month", "bin").agg(*temp_stats())
     stats = with_mid(stats.where(F.col("temp_count") > 0), ALT_5KM)

@@ -10,7 +10,7 @@ from aerostrata.operators.ordering import sorted_with_ids, with_global_positions
 from aerostrata.schema import SAMPLE_COLUMNS, SAMPLE_KEY
 from aerostrata.session import work_dir
 from aerostrata.sources.sinks import read_samples_csv, write_samples_csv
-from aerostrata.sources.tables import raw_samples, read_table, samples
+from aerostrata.sources.tables import distinct_samples, raw_samples, read_table, samples
 
 
 def column_extent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +119,16 @@ def sampling_coverage(spark: SparkSession, data_dir: str, year: int = 2015,
     Parquet scan as pushed predicates.
     """
     start, end = month_range(year, month)
-    s = samples(spark, data_dir).where((F.col("datetime") >= start) & (F.col("datetime") < end))
-    return s.select("orbit", "inout", "level", "lst", "lat")
+    # Copies of a sample are identical, so filtering before deduplication
+    # keeps the same samples and lets the predicate reach the scan.
+    raw = raw_samples(spark, data_dir).where(
+        (F.col("datetime") >= start) & (F.col("datetime") < end))
+    return distinct_samples(raw).select("orbit", "inout", "level", "lst", "lat")
 
 
 def monthly_sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples, profiles and missing temperatures per month and direction."""
-    s = samples(spark, data_dir).where(F.col("datetime").isNotNull())
+    s = distinct_samples(raw_samples(spark, data_dir).where(F.col("datetime").isNotNull()))
     s = s.withColumns({"year": F.year("datetime"), "month": F.month("datetime")})
     return s.groupBy("year", "month", "inout").agg(
         F.count(F.lit(1)).alias("samples"),
