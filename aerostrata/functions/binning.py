@@ -158,3 +158,27 @@ def assign_bins(df, axis: BinAxis, value_col: str, prefix: str = "bin"):
               .withColumn(f"{prefix}_lo", F.when(b.isNotNull(), axis.lower(b)))
               .withColumn(f"{prefix}_hi", F.when(b.isNotNull(), axis.upper(b)))
               .withColumn(f"{prefix}_mid", F.when(b.isNotNull(), axis.mid(b))))
+
+
+def edges_index(x: Column | str, edges: list[float]) -> Column:
+    """Right-closed bin index of x for an explicit ascending edge list.
+
+    The comparison tree is a binary search written as nested CASE
+    expressions: log2(len(edges)) comparisons per value, inside generated
+    code, for edge lists that follow no rule.
+    """
+    x = F.col(x) if isinstance(x, str) else x
+    e = [float(v) for v in edges]
+    if len(e) < 2 or any(b <= a for a, b in zip(e, e[1:])):
+        raise ValueError("need at least two strictly ascending edges")
+
+    def search(lo: int, hi: int) -> Column:
+        # bins lo..hi-1; bin i is (e[i], e[i+1]]
+        if hi - lo == 1:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(x <= F.lit(e[mid]), search(lo, mid)).otherwise(search(mid, hi))
+
+    inside = x.isNotNull() & ~F.isnan(x) & (x > F.lit(e[0])) & (x <= F.lit(e[-1]))
+    return F.when(inside, search(0, len(e) - 1))
+
