@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostrata.functions.timeutil import utc_month_range
 from aerostrata.schema import PROFILE_KEY, SAMPLE_KEY
 
 
@@ -44,9 +45,7 @@ def filter_calendar_month(df: DataFrame, year: int, month: int,
                           time_col: str = "datetime") -> DataFrame:
     """Rows whose UTC timestamp falls in one calendar month, as a half-open
     timestamp range so that the predicate reaches the scan."""
-    ny, nm = (year + 1, 1) if month == 12 else (year, month + 1)
-    start = F.to_timestamp(F.lit(f"{year:04d}-{month:02d}-01 00:00:00"))
-    end = F.to_timestamp(F.lit(f"{ny:04d}-{nm:02d}-01 00:00:00"))
+    start, end = utc_month_range(year, month)
     return df.where((F.col(time_col) >= start) & (F.col(time_col) < end))
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.binning import assign_bins
+from aerostrata.functions.timeutil import utc_month, utc_year
 from aerostrata.operators.binned import (bin_means_join, bin_profile_stats as
                                          profile_stats, dense_bins,
                                          direction_difference, temp_stats,
@@ -231,7 +232,7 @@ def campaign_profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 5 km profile for every calendar month (UTC) of the mission."""
     s = distinct_samples(raw_samples(spark, data_dir).where(F.col("datetime").isNotNull()))
-    s = s.withColumns({"year": F.year("datetime"), "month": F.month("datetime")})
+    s = s.withColumns({"year": utc_year("datetime"), "month": utc_month("datetime")})
     binned = with_bin(s, ALT_5KM)
     stats = binned.groupBy("year", "month", "bin").agg(*temp_stats())
     stats = with_mid(stats.where(F.col("temp_count") > 0), ALT_5KM)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerostrata.functions.timeutil import utc_month, utc_month_range, utc_year
 from aerostrata.operators.ordering import sorted_with_ids, with_global_positions
 from aerostrata.schema import SAMPLE_COLUMNS, SAMPLE_KEY
 from aerostrata.session import work_dir
@@ -103,14 +104,6 @@ def orbit_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return no_profile.unionByName(no_row)
 
 
-def month_range(year: int, month: int):
-    """[start, end) timestamps of a UTC calendar month as literals."""
-    ny, nm = (year + 1, 1) if month == 12 else (year, month + 1)
-    start = F.to_timestamp(F.lit(f"{year:04d}-{month:02d}-01 00:00:00"))
-    end = F.to_timestamp(F.lit(f"{ny:04d}-{nm:02d}-01 00:00:00"))
-    return start, end
-
-
 def sampling_coverage(spark: SparkSession, data_dir: str, year: int = 2015,
                       month: int = 2) -> DataFrame:
     """Local time and latitude of every sample of one UTC calendar month.
@@ -118,7 +111,7 @@ def sampling_coverage(spark: SparkSession, data_dir: str, year: int = 2015,
     The month is a half-open timestamp range, so the filter reaches the
     Parquet scan as pushed predicates.
     """
-    start, end = month_range(year, month)
+    start, end = utc_month_range(year, month)
     # Copies of a sample are identical, so filtering before deduplication
     # keeps the same samples and lets the predicate reach the scan.
     raw = raw_samples(spark, data_dir).where(
@@ -129,7 +122,7 @@ def sampling_coverage(spark: SparkSession, data_dir: str, year: int = 2015,
 def monthly_sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples, profiles and missing temperatures per month and direction."""
     s = distinct_samples(raw_samples(spark, data_dir).where(F.col("datetime").isNotNull()))
-    s = s.withColumns({"year": F.year("datetime"), "month": F.month("datetime")})
+    s = s.withColumns({"year": utc_year("datetime"), "month": utc_month("datetime")})
     return s.groupBy("year", "month", "inout").agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_distinct("orbit").alias("profiles"),
@@ -146,7 +139,7 @@ def approx_profiles_per_month(spark: SparkSession, data_dir: str,
     sketch unchanged, so no deduplication shuffle is needed.
     """
     s = read_table(spark, data_dir, "profile_samples").where(F.col("datetime").isNotNull())
-    return s.groupBy(F.year("datetime").alias("year"), F.month("datetime").alias("month")).agg(
+    return s.groupBy(utc_year("datetime").alias("year"), utc_month("datetime").alias("month")).agg(
         F.approx_count_distinct(F.xxhash64("orbit", "inout"), rsd).alias("profiles_approx")
     ).select(F.col("year").cast("int"), F.col("month").cast("int"), "profiles_approx")
 

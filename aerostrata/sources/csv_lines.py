@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.functions.timeutil import parse_utc
 from aerostrata.schema import CSV_COLUMNS, CSV_HEADER, SAMPLE_VALUES
 
 _DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -69,7 +70,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     checks.append(("inout", io_ok))
 
     dt = fields["datetime"]
-    dt_val = F.when(~_missing(dt) & dt.rlike(_DATETIME), dt.try_cast("timestamp"))
+    dt_val = F.when(~_missing(dt) & dt.rlike(_DATETIME), parse_utc(dt))
     dt_ok = _missing(dt) | dt_val.isNotNull()
     parsed["datetime"] = dt_val
     checks.append(("datetime", dt_ok))

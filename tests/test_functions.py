@@ -105,3 +105,19 @@ def test_specific_heat_and_gravity(spark):
 def test_profile_names(spark, path, expected):
     r = with_name_fields(spark.createDataFrame([(path,)], "path string")).first()
     assert (r.orbit, r.inout, r.version, r.revision, r.archive) == expected
+
+
+def test_calendar_fields_are_utc_in_any_session_zone(spark):
+    from aerostrata.functions.timeutil import parse_utc, utc_month, utc_month_range, utc_year
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([(1422748800.5,)], "u double").select(
+            F.timestamp_seconds("u").alias("t"))
+        start, end = utc_month_range(2015, 2)
+        r = df.select(utc_year("t").alias("y"), utc_month("t").alias("m"),
+                      ((F.col("t") >= start) & (F.col("t") < end)).alias("inside"),
+                      (parse_utc(F.lit("2015-02-01 00:00:00.5")) == F.col("t")).alias("same")).first()
+        assert (r.y, r.m, r.inside, r.same) == (2015, 2, True, True)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
