@@ -52,3 +52,29 @@ def test_sample_windows_are_partitioned_by_profile(spark, sf_small):
     windows = [line for line in plan.splitlines() if line.strip().startswith(("Window", "+- Window"))]
     assert windows and all("[orbit#" in w or "orbit#" in w.split("],")[-2] for w in windows)
     assert "SinglePartition" not in plan
+
+
+def test_deduplication_combines_before_the_shuffle(spark, sf_small):
+    from aerostrata.sources.tables import samples
+    plan = _plan(samples(spark, sf_small).groupBy("inout").count())
+    first_exchange = plan.index("Exchange hashpartitioning(orbit")
+    assert "partial_first" in plan[first_exchange:] or "HashAggregate(keys=[orbit" in plan[first_exchange:]
+    # the partial aggregate sits below (after, in the printed tree) the exchange
+    tail = plan[first_exchange:]
+    assert tail.index("HashAggregate(keys=[orbit") < tail.index("FileScan")
+
+
+@pytest.mark.parametrize("job", [binned.bin_median_profile, binned.rolling_orbit_stats,
+                                 catalog.sort_samples, binned.bin_summary])
+def test_results_do_not_depend_on_partitioning(spark, sf_small, job):
+    from tests.compare import same_rows
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = job(spark, sf_small).collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = job(spark, sf_small).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    ok, why = same_rows(one, many, rel=1e-12)
+    assert ok, why
