@@ -81,27 +81,32 @@ def pooled_and_cells(samples: DataFrame, x_col: str, x_axis: BinAxis, y_col: str
 
 
 def every_nth_x_bin(grid: DataFrame, n: int = 3) -> DataFrame:
-    """Cells of every n-th observed x bin (positions 0, n, 2n, ...)."""
-    xs = grid.select("x_bin").distinct()
-    ranked = xs.withColumn("_pos", F.dense_rank().over(Window.orderBy("x_bin")) - F.lit(1))
-    keep = ranked.where(F.col("_pos") % F.lit(n) == 0).select("x_bin")
-    return grid.join(F.broadcast(keep), "x_bin", "left_semi")
+    """Cells of every n-th observed x bin (positions 0, n, 2n, ...).
+
+    The grid is bounded by its two axes, so one window over the whole grid
+    ranks the x bins without a second pass over the samples.
+    """
+    pos = F.dense_rank().over(Window.orderBy("x_bin")) - F.lit(1)
+    return grid.withColumn("_pos", pos).where(F.col("_pos") % F.lit(n) == 0).drop("_pos")
 
 
 def grid_matrix(grid: DataFrame, values: list[str]) -> DataFrame:
     """One row per x bin with arrays aligned over all observed y bins.
 
-    The observed y axis is one small array (bounded by the y axis) computed
-    as a scalar subquery; each x row looks its cells up in a map, so holes
-    come out as NULL without forming all x-y pairs.
+    Each x row collects its cells into a map; the observed y axis is the
+    union of the rows' y bins, gathered by a window over the (at most one
+    per x bin) rows, so holes come out as NULL without forming all x-y pairs
+    or recomputing the grid.
     """
-    ys = grid.agg(F.sort_array(F.collect_set(F.struct("y_bin", "y_mid"))).alias("ys"))
     per_x = grid.groupBy("x_bin").agg(
         F.first("x_mid").alias("x_mid"),
+        F.collect_list(F.struct("y_bin", "y_mid")).alias("_ys"),
         F.map_from_entries(F.collect_list(F.struct(
             "y_bin", F.struct(*[F.col(v) for v in values])))).alias("_cells"))
-    # Subqueries may not appear inside higher-order functions: hoist it.
-    per_x = per_x.withColumn("_ys", ys.scalar())
+    every_x = Window.partitionBy().rowsBetween(Window.unboundedPreceding,
+                                               Window.unboundedFollowing)
+    per_x = per_x.withColumn("_ys", F.array_sort(F.array_distinct(
+        F.flatten(F.collect_list("_ys").over(every_x)))))
 
     def cell_value(name: str):
         return lambda y: F.try_element_at(F.col("_cells"), y["y_bin"])[name]
