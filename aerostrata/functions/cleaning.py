@@ -21,8 +21,3 @@ def nan_array_to_null(c: Column | str) -> Column:
     """Replace NaN elements of a double array with NULL elements."""
     c = F.col(c) if isinstance(c, str) else c
     return F.transform(c, lambda x: F.nanvl(x, F.lit(None).cast("double")))
-
-
-def safe_div(num: Column, den: Column) -> Column:
-    """num / den, NULL when den is zero or either side is NULL."""
-    return F.try_divide(num, den)

@@ -38,7 +38,7 @@ def deduplicate_samples(spark: SparkSession, data_dir: str,
     read back, with the number of copies each sample had."""
     path = out_dir or work_dir(spark, "deduplicated_samples")
     out = deduplicated(raw_samples(spark, data_dir))
-    out.orderBy(*SAMPLE_KEY).write.mode("overwrite").parquet(path)
+    out.orderBy(*SAMPLE_KEY).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(*SAMPLE_COLUMNS, "copies")
 
 
@@ -89,7 +89,7 @@ def sort_samples(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     derived from per-partition counts, so no step orders everything in one task.
     """
     path = out_dir or work_dir(spark, "sorted_samples")
-    sorted_with_ids(samples(spark, data_dir), sort_order()).write.mode("overwrite").parquet(path)
+    sorted_with_ids(samples(spark, data_dir), sort_order()).write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     return with_global_positions(written, "seq", "pos").select("pos", *SAMPLE_COLUMNS)
 

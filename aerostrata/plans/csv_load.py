@@ -33,8 +33,8 @@ def load_sample_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     path = out_dir or work_dir(spark, "csv_load")
     classified = classify_lines(csv_lines(spark, data_dir)).cache()
     try:
-        quarantined(classified).write.mode("overwrite").parquet(f"{path}/quarantine")
-        typed_rows(classified).write.mode("overwrite").parquet(f"{path}/samples")
+        quarantined(classified).write.mode("errorifexists").parquet(f"{path}/quarantine")
+        typed_rows(classified).write.mode("errorifexists").parquet(f"{path}/samples")
     finally:
         classified.unpersist()
     return spark.read.parquet(f"{path}/samples").select(*LOADED_COLUMNS)

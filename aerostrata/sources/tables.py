@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.cleaning import nan_to_null
-from aerostrata.schema import SAMPLE_COLUMNS, SAMPLE_KEY, SAMPLE_VALUES
+from aerostrata.schema import SAMPLE_KEY, SAMPLE_VALUES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,7 +48,3 @@ def raw_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, cleaned sample table of a data folder."""
     return distinct_samples(raw_samples(spark, data_dir))
-
-
-def sample_columns() -> list[str]:
-    return list(SAMPLE_COLUMNS)

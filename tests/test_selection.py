@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from aerostrata.functions.binning import edges_index
 from aerostrata.operators import selection as sel
