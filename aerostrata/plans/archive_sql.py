@@ -130,7 +130,7 @@ SELECT {keep}, CAST(i AS INT) AS level,
   {nn('pressure[i + 1]')} AS pressure, {loc('lat')} AS lat, {loc('lon')} AS lon,
   {loc('lst')} AS lst, {loc('unixtime')} AS unixtime,
   {nn('alt_den[i + 1]')} AS alt_den, {nn('density[i + 1]')} AS density,
-  make_timestamp(CAST(trunc({loc('unixtime')} * 1e6) AS BIGINT)) AS datetime
+  CAST(make_timestamp(CAST(trunc({loc('unixtime')} * 1e6) AS BIGINT)) AS TIMESTAMPTZ) AS datetime
 FROM {src}, range(0, greatest(coalesce(len(temp), 0), coalesce(len(density), 0))) t(i)"""
 
 
@@ -182,7 +182,8 @@ WITH {NAMED_FILES},
 o AS (SELECT path, orbit, inout, modified_at, file_id,
              list_min(list_filter(unixtime, lambda x: NOT isnan(x))) AS obs
       FROM nf WHERE version = 1 AND orbit IS NOT NULL AND inout IS NOT NULL),
-f AS (SELECT *, make_timestamp(CAST(trunc(obs * 1e6) AS BIGINT)) AS t FROM o WHERE obs IS NOT NULL
+f AS (SELECT *, CAST(make_timestamp(CAST(trunc(obs * 1e6) AS BIGINT)) AS TIMESTAMPTZ) AS t
+      FROM o WHERE obs IS NOT NULL
       QUALIFY row_number() OVER (PARTITION BY path ORDER BY modified_at, file_id) = 1)
 SELECT CAST(year(t) AS INT) AS year, CAST(month(t) AS INT) AS month,
        count(DISTINCT orbit || inout) AS profiles, count(DISTINCT path) AS files

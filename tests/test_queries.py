@@ -89,18 +89,19 @@ def test_sigma_clipped_bin_mean_matches_brute_force(spark, sf_mid):
         assert math.isclose(r.clipped_mean, np.mean(vals), rel_tol=1e-9)
 
 
-def test_profile_clusters_assign_every_profile(spark, sf_mid):
+def test_profile_clusters_assign_each_profile_to_its_nearest_centre(spark, sf_mid):
+    from aerostrata.operators.clusters import profile_vectors
+    from aerostrata.plans.axes import ALT_5KM
+    from aerostrata.sources.tables import samples
+
     out = binned.profile_clusters(spark, sf_mid, k=3).collect()
-    n_profiles = duck(sf_mid).execute(
-        "SELECT count(DISTINCT (orbit, inout)) FROM profile_samples "
-        "WHERE temp IS NOT NULL AND NOT isnan(temp) AND alt_temp > 80 AND alt_temp <= 295").fetchone()[0]
-    assert len(out) == n_profiles
-    assert {r.cluster for r in out} <= {0, 1, 2}
-    best = {}
-    for r in out:
-        best.setdefault(r.cluster, r.centre)
+    shapes = {(r.orbit, r.inout): r.shape
+              for r in profile_vectors(samples(spark, sf_mid), ALT_5KM).collect()}
+    assert len(out) == len(shapes)
+    centres = {r.cluster: np.array(r.centre) for r in out}
+    assert set(centres) <= {0, 1, 2}
     for r in out:
-        own = r.distance
-        for c in best.values():
-            d = math.sqrt(sum((a - b) ** 2 for a, b in zip(r.centre, c)))
-            assert d >= 0 and own >= 0
+        v = np.array(shapes[(r.orbit, r.inout)])
+        dists = {c: float(np.linalg.norm(v - m)) for c, m in centres.items()}
+        assert math.isclose(r.distance, dists[r.cluster], rel_tol=1e-9, abs_tol=1e-9)
+        assert dists[r.cluster] <= min(dists.values()) + 1e-6
