@@ -2,11 +2,13 @@
 
 Each round computes the mean m and sample deviation s of the values still
 kept in each bin and removes every value with |T - m| > 3 s. The kept set of
-a bin is therefore the values that passed every earlier round's test, which
-is carried as a short per-bin list of (m, s) pairs. Each round is one
-distributed aggregation over the samples joined to that per-bin table; only
-the number of bins that changed is brought back to the driver to decide
-whether another round is needed.
+a bin is therefore the values that passed every earlier round's test.
+
+Rounds do not need individual samples, only each group's distinct values
+and how often they occur: the values are counted once (combined map-side),
+checkpointed, and every round aggregates that table, whose size is bounded by
+the number of distinct values rather than samples. Only the number of groups
+still changing comes back to the driver to decide whether to go on.
 """
 
 from __future__ import annotations
@@ -17,57 +19,65 @@ from pyspark.sql import functions as F
 from aerostrata.session import checkpoint_root
 
 
-def _passes(rounds_col: str = "_rounds", value: str = "_v"):
-    """True when the value survived every recorded round: |v - m| <= t."""
-    return F.forall(F.col(rounds_col), lambda r: F.abs(F.col(value) - r["m"]) <= r["t"])
+def _moments(weighted: DataFrame, group: list[str]) -> DataFrame:
+    """Count, mean, M2 and sample deviation of values _v with weights _c."""
+    first = weighted.groupBy(*group).agg(
+        F.sum("_c").alias("_n"), F.sum(F.col("_c") * F.col("_v")).alias("_sv"))
+    first = first.select(*group, "_n", (F.col("_sv") / F.col("_n")).alias("_m"))
+    d = F.col("_v") - F.col("_m")
+    second = weighted.join(F.broadcast(first), group).groupBy(*group).agg(
+        F.first("_n").alias("_n"), F.first("_m").alias("_m"),
+        F.sum(F.col("_c") * d * d).alias("_m2"))
+    return second.withColumn("_s", F.when(F.col("_n") > 1, F.sqrt(
+        F.col("_m2") / (F.col("_n") - F.lit(1)))))
 
 
 def sigma_clip(binned: DataFrame, group: list[str], value: str = "temp",
-               nsigma: float = 3.0, max_rounds: int = 100,
-               checkpoint: bool = True) -> DataFrame:
+               nsigma: float = 3.0, max_rounds: int = 100) -> DataFrame:
     """Per group: clipped_mean, clipped_std, kept, removed and rounds.
 
     ``binned`` holds the group columns and ``value``; NULL values are ignored.
     Stops for a group after a round that removes nothing or when fewer than
-    two values remain.
+    two values remain. Per-group statistics are bounded by the number of
+    groups and are broadcast to each round.
     """
     checkpoint_root(binned.sparkSession)
-    # Every round re-reads the values; materialise just (group, value) once so
-    # that rounds do not repeat the upstream deduplication shuffle.
-    vals = binned.select(*group, F.col(value).alias("_v")).where(
-        F.col("_v").isNotNull()).checkpoint()
-    # Per-group state: the (mean, threshold) of every round that removed
-    # something, and whether the group is done.
-    state = vals.groupBy(*group).agg(F.count(F.lit(1)).alias("_total")).withColumns({
-        "_rounds": F.array().cast("array<struct<m:double,t:double>>"),
-        "_done": F.lit(False),
-    })
+    # One row per (group, distinct value) with its count and whether it is
+    # still kept; every round rewrites this table (checkpointed, so the
+    # lineage does not grow with the rounds).
+    vals = (binned.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+            .groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
+            .withColumn("_alive", F.lit(True))).checkpoint()
+    state = vals.groupBy(*group).agg(F.sum("_c").alias("_total")).withColumns({
+        "_rounds": F.lit(0), "_done": F.lit(False)}).checkpoint()
     for _ in range(max_rounds):
-        active = state.where(~F.col("_done"))
-        cur = vals.join(F.broadcast(active.select(*group, "_rounds")), group).where(_passes())
-        stats = cur.groupBy(*group).agg(
-            F.count(F.lit(1)).alias("_n"), F.avg("_v").alias("_m"),
-            F.stddev_samp("_v").alias("_s"))
-        judged = cur.join(F.broadcast(stats), group).groupBy(*group).agg(
-            F.first("_n").alias("_n"), F.first("_m").alias("_m"), F.first("_s").alias("_s"),
-            F.count_if(F.abs(F.col("_v") - F.col("_m")) > F.lit(nsigma) * F.col("_s"))
-            .alias("_cut"))
-        upd = state.join(judged, group, "left").withColumn("_t", F.lit(nsigma) * F.col("_s"))
-        removing = (~F.col("_done")) & (F.col("_n") >= 2) & (F.col("_cut") > 0)
-        new_state = upd.select(
-            *group, "_total",
-            F.when(removing, F.array_append(
-                F.col("_rounds"), F.struct(F.col("_m").alias("m"), F.col("_t").alias("t"))))
-            .otherwise(F.col("_rounds")).alias("_rounds"),
-            (F.col("_done") | ~F.coalesce(removing, F.lit(False))).alias("_done"))
-        state = new_state.checkpoint() if checkpoint else new_state.cache()
-        if state.where(~F.col("_done")).limit(1).count() == 0:
+        active = state.where(~F.col("_done")).select(*group)
+        alive = vals.where(F.col("_alive")).join(F.broadcast(active), group, "left_semi")
+        stats = _moments(alive.select(*group, "_v", "_c"), group).withColumn(
+            "_t", F.lit(nsigma) * F.col("_s"))
+        outside = F.abs(F.col("_v") - F.col("_m")) > F.col("_t")
+        cut = alive.join(F.broadcast(stats.select(*group, "_m", "_t")), group).groupBy(
+            *group).agg(F.sum(F.when(outside, F.col("_c")).otherwise(F.lit(0))).alias("_cut"))
+        # One row per active group: small, cached for the two joins below.
+        judged = stats.join(cut, group).withColumn(
+            "_removing", (F.col("_n") >= 2) & (F.col("_cut") > 0)).select(
+            *group, "_m", "_t", "_removing").cache()
+        if judged.where(F.col("_removing")).limit(1).count() == 0:
+            judged.unpersist()
             break
-    final = vals.join(F.broadcast(state), group).where(_passes())
-    out = final.groupBy(*group).agg(
-        F.avg("_v").alias("clipped_mean"), F.stddev_samp("_v").alias("clipped_std"),
-        F.count(F.lit(1)).alias("kept"), F.first("_total").alias("_total"),
-        F.first(F.size("_rounds")).alias("rounds"))
-    return out.select(*group, "clipped_mean", "clipped_std", "kept",
-                      (F.col("_total") - F.col("kept")).alias("removed"),
-                      F.col("rounds").cast("int").alias("rounds"))
+        drop = F.coalesce(F.col("_removing") & outside, F.lit(False))
+        vals = (vals.join(F.broadcast(judged), group, "left")
+                .withColumn("_alive", F.col("_alive") & ~drop)
+                .select(*group, "_v", "_c", "_alive")).checkpoint()
+        removing = F.coalesce(F.col("_removing"), F.lit(False))
+        state = (state.join(F.broadcast(judged.select(*group, "_removing")), group, "left")
+                 .select(*group, "_total",
+                         (F.col("_rounds") + F.when(removing, 1).otherwise(0)).alias("_rounds"),
+                         (F.col("_done") | ~removing).alias("_done"))).checkpoint()
+        judged.unpersist()
+    kept = _moments(vals.where(F.col("_alive")).select(*group, "_v", "_c"), group)
+    out = kept.join(state.select(*group, "_total", "_rounds"), group)
+    return out.select(*group, F.col("_m").alias("clipped_mean"),
+                      F.col("_s").alias("clipped_std"), F.col("_n").alias("kept"),
+                      (F.col("_total") - F.col("_n")).alias("removed"),
+                      F.col("_rounds").cast("int").alias("rounds"))
