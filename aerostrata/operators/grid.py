@@ -51,7 +51,10 @@ def with_series_buoyancy(df: DataFrame, partition: list[str], order: str,
                          t_col: str, z_m: Column, out: str = "n2",
                          planet: Planet = MARS) -> DataFrame:
     """N^2 of a mean profile: differentiate ``t_col`` against height ``z_m``
-    (metres) along ``order`` within each ``partition`` group, with g(z)."""
+    (metres) along ``order`` within each ``partition`` group, with g(z).
+
+    Without partition columns the whole table is one series: use that only
+    for tables bounded by an axis, such as a pooled profile."""
     w = Window.partitionBy(*partition).orderBy(order) if partition else Window.orderBy(order)
     df = with_gradient_column(df.withColumn("_z", z_m), t_col, "_z", w, "_dtdz")
     g = gravity(F.col("_z"), planet)
