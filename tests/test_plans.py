@@ -78,3 +78,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small, job):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     ok, why = same_rows(one, many, rel=1e-12)
     assert ok, why
+
+
+@pytest.mark.parametrize("job_name", ["profile_file_validation", "ingest_profile_archive",
+                                      "revision_changes", "file_arrival_latency"])
+def test_file_jobs_agree_with_and_without_ansi_mode(spark, sf_odd, job_name):
+    from aerostrata.plans import archive
+    from tests.compare import same_rows
+    job = getattr(archive, job_name)
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        strict = job(spark, sf_odd).collect()
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        lenient = job(spark, sf_odd).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    ok, why = same_rows(strict, lenient, rel=0)
+    assert ok, why
