@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.schema import CSV_COLUMNS, SAMPLE_COLUMNS
 from aerostrata.session import work_dir
-from aerostrata.sources.csv_lines import classify_lines, quarantined, typed_rows
+from aerostrata.sources.csv_lines import classify_lines, typed_rows
 from aerostrata.sources.tables import raw_samples, read_table
 
 LOADED_COLUMNS = ["file_name", "line_no", *CSV_COLUMNS]
@@ -28,16 +28,23 @@ def parsed_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_sample_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse CSV lines with the declared schema; write the typed rows and the
-    quarantined lines (file, line number, reason) and return the typed table."""
+    """Parse CSV lines with the declared schema and write, in one pass, the
+    typed rows (``{out}/kind=data``) and the quarantined lines with file, line
+    number, reason and text (``{out}/kind=bad``); return the typed table."""
     path = out_dir or work_dir(spark, "csv_load")
-    classified = classify_lines(csv_lines(spark, data_dir)).cache()
-    try:
-        quarantined(classified).write.mode("errorifexists").parquet(f"{path}/quarantine")
-        typed_rows(classified).write.mode("errorifexists").parquet(f"{path}/samples")
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(f"{path}/samples").select(*LOADED_COLUMNS)
+    classified = classify_lines(csv_lines(spark, data_dir)).where(
+        F.col("kind").isin("data", "bad"))
+    out = classified.select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"), *CSV_COLUMNS, "reason",
+        F.when(F.col("kind") == F.lit("bad"), F.col("line")).alias("line"), "kind")
+    out.write.mode("errorifexists").partitionBy("kind").parquet(path)
+    return spark.read.parquet(f"{path}/kind=data").select(*LOADED_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines a load put aside, with file, line number and reason."""
+    return spark.read.parquet(f"{out_dir}/kind=bad").select("file_name", "line_no", "reason",
+                                                           "line")
 
 
 def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
