@@ -15,9 +15,3 @@ def nan_to_null(c: Column | str) -> Column:
     """NULL where the double value is NaN, the value otherwise."""
     c = F.col(c) if isinstance(c, str) else c
     return F.nanvl(c, F.lit(None).cast("double"))
-
-
-def nan_array_to_null(c: Column | str) -> Column:
-    """Replace NaN elements of a double array with NULL elements."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.transform(c, lambda x: F.nanvl(x, F.lit(None).cast("double")))

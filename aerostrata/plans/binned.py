@@ -243,8 +243,3 @@ def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Recurring shapes of 5 km binned mean temperature profiles (k-means)."""
     return cluster_profiles(samples(spark, data_dir), ALT_5KM, k=k)
-
-
-def distinct_sample_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated sample table (building block for other jobs)."""
-    return distinct_samples(raw_samples(spark, data_dir))

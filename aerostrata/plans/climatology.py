@@ -35,11 +35,6 @@ def orbit_range_raw(spark: SparkSession, data_dir: str, lo: int = 700,
     return raw_samples(spark, data_dir).where((F.col("orbit") > lo) & (F.col("orbit") < hi))
 
 
-def orbit_range_samples(spark: SparkSession, data_dir: str,
-                        lo: int = 700, hi: int = 1000) -> DataFrame:
-    """Distinct samples of orbits strictly between lo and hi."""
-    return distinct_samples(orbit_range_raw(spark, data_dir, lo, hi))
-
 
 def _extent(rows: DataFrame, col: str) -> Column:
     """(lo, hi) of a column as one scalar subquery. Repeated rows cannot

@@ -78,3 +78,14 @@ def test_matches_reference_sql(spark, request, scale, query, sql):
     assert got.columns == ref_cols
     ok, why = same_rows(got.collect(), ref_rows)
     assert ok, why
+
+
+def test_csv_load_quarantines_every_rejected_line(spark, sf_mid, tmp_path):
+    from aerostrata.plans.csv_load import csv_validation_report, quarantined_lines
+    out = str(tmp_path / "load")
+    loaded = csv_load.load_sample_csv(spark, sf_mid, out_dir=out)
+    bad = quarantined_lines(spark, out)
+    report = csv_validation_report(spark, sf_mid).agg({"good_lines": "sum", "bad_lines": "sum"}).first()
+    assert loaded.count() == report["sum(good_lines)"]
+    assert bad.count() == report["sum(bad_lines)"]
+    assert bad.where("reason IS NULL OR line IS NULL").count() == 0

@@ -66,3 +66,26 @@ def test_explicit_edges_match_pandas_cut(spark):
     got = [r.b for r in df.select("i", edges_index("x", edges).alias("b")).orderBy("i").collect()]
     exp = [None if np.isnan(v) else int(v) for v in pd.cut(xs, edges, labels=False)]
     assert got == exp
+
+
+def test_bin_filters_projection_and_units(spark):
+    stats = spark.createDataFrame([(0, 100.0, 3), (1, 180.0, 20), (2, 120.0, 11)],
+                                  "bin int, bin_mid double, temp_count long")
+    assert [r.bin for r in sel.filter_bin_stats(stats, 11, 180.0).collect()] == [2]
+    assert sel.filter_bin_stats(stats, 6).count() == 2
+    p = sel.project_columns(stats, ["bin", "bin_mid"], {"bin_mid": "mid"})
+    assert p.columns == ["bin", "mid"]
+    assert sorted(r.bin for r in sel.every_nth_key(stats, "bin", 2).collect()) == [0, 2]
+    assert sel.distinct_keys(stats, ["bin"]).count() == 3
+    r = stats.select(sel.km_to_m("bin_mid").alias("m"), sel.n2_reporting_units("bin_mid").alias("u")).first()
+    assert (r.m, r.u) == (100000.0, 1000000.0)
+
+
+def test_month_filter_and_incomplete_rows(spark):
+    import datetime as dt
+    df = spark.createDataFrame(
+        [(1, dt.datetime(2015, 1, 31, 23, 59, 59), 1.0), (2, dt.datetime(2015, 2, 1), None),
+         (3, dt.datetime(2015, 2, 28, 23, 59, 59), 3.0), (4, dt.datetime(2015, 3, 1), 4.0)],
+        "k int, datetime timestamp, temp double")
+    assert [r.k for r in sel.filter_calendar_month(df, 2015, 2).orderBy("k").collect()] == [2, 3]
+    assert [r.k for r in sel.drop_incomplete(df, ["temp"]).orderBy("k").collect()] == [1, 3, 4]
