@@ -9,7 +9,7 @@ reason, rather than silently dropped or turned into NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.timeutil import parse_utc
@@ -107,3 +107,20 @@ def quarantined(classified: DataFrame) -> DataFrame:
     return (classified.where(F.col("kind") == F.lit("bad"))
             .select("file_name", F.col("line_no").cast("int").alias("line_no"),
                     "reason", "line"))
+
+
+def read_csv_lines(spark: SparkSession, path: str, name_glob: str = "*.csv") -> DataFrame:
+    """Exported CSV files as (file_name, line_no, line) rows for ``classify_lines``.
+
+    Each file is read as one text value and split into numbered lines inside
+    its task, so numbering is exact however Spark would split the file; an
+    export file is therefore bounded by the exporter's file size, not by the
+    table. A trailing newline does not add an empty last line.
+    """
+    files = (spark.read.option("pathGlobFilter", name_glob)
+             .option("recursiveFileLookup", "true").text(path, wholetext=True)
+             .select(F.substring_index(F.input_file_name(), "/", -1).alias("file_name"),
+                     F.regexp_replace("value", "\n$", "").alias("_body")))
+    lines = files.select("file_name", F.posexplode(F.split("_body", "\n", -1)).alias("_i", "line"))
+    return lines.select("file_name", (F.col("_i") + F.lit(1)).cast("int").alias("line_no"), "line")
+

@@ -73,3 +73,26 @@ def test_ragged_profiles_pad_the_shorter_side(spark):
         (1, 0, 5.0, 9.0), (1, 1, 6.0, 8.0), (1, 2, 7.0, None),
         (2, 0, 5.0, 9.0), (2, 1, 6.0, 8.0), (2, 2, None, 7.0)]
     assert out[5].lat is None and out[5].unixtime is None
+
+
+def test_csv_files_round_trip_through_the_line_parser(spark, tmp_path):
+    from aerostrata.sources.csv_lines import classify_lines, read_csv_lines, typed_rows
+    from aerostrata.schema import CSV_HEADER
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # made-up export: a byte-order mark, CRLF endings, a repeated header, a
+    # blank line, 'nan', padded fields, '888.0' and one short line
+    text = ("﻿" + CSV_HEADER + "\r\n"
+            "100.5,150.0,0.01,1.0,2.0,6.0,1422748800.5,,,888.0,o,2015-02-01 00:00:00.5\r\n"
+            "\r\n" + CSV_HEADER + "\r\n"
+            " 101.0 , nan ,0.009,1.0,2.0,6.0,1422748801.0,101.0,1e11,888,o,2015-02-01 00:00:01\r\n"
+            "1,2,3\r\n")
+    (folder / "export_000.csv").write_bytes(text.encode("utf-8"))
+    lines = read_csv_lines(spark, str(folder))
+    assert [r.line_no for r in lines.orderBy("line_no").collect()] == [1, 2, 3, 4, 5, 6]
+    kinds = {r.line_no: r.kind for r in classify_lines(lines).collect()}
+    assert kinds == {1: "header", 2: "data", 3: "blank", 4: "header", 5: "data", 6: "bad"}
+    rows = {r.line_no: r for r in typed_rows(classify_lines(lines)).collect()}
+    assert rows[2].orbit == 888 and rows[2].alt_den is None
+    assert str(rows[2].datetime) == "2015-02-01 00:00:00.500000"
+    assert rows[5].alt_temp == 101.0 and rows[5].temp is None and rows[5].density == 1e11
