@@ -51,3 +51,39 @@ def test_gradient_of_linear_profiles_is_the_slope(spark, gaps, slope, offset):
     df = spark.createDataFrame(rows, "i int, z double, t double")
     out = with_gradient_column(df, "t", "z", Window.orderBy("i"), "g").orderBy("i").collect()
     assert np.allclose([r.g for r in out], slope, rtol=1e-6, atol=1e-6)
+
+
+@SETTINGS
+@given(groups=st.dictionaries(st.integers(0, 4),
+                              st.lists(st.integers(-20, 20), min_size=1, max_size=80),
+                              min_size=1, max_size=4),
+       parts=st.integers(1, 9))
+def test_exact_median_matches_numpy(spark, groups, parts):
+    from aerostrata.operators.ordering import exact_median
+    rows = [(g, float(v) / 4) for g, vs in groups.items() for v in vs]
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", partitions=parts).collect()}
+    assert got == {g: float(np.median([v / 4 for v in vs])) for g, vs in groups.items()}
+
+
+@SETTINGS
+@given(groups=st.dictionaries(
+    st.integers(0, 3),
+    st.lists(st.one_of(st.floats(150, 250), st.sampled_from([0.0, 1000.0])),
+             min_size=1, max_size=60), min_size=1, max_size=3))
+def test_sigma_clip_matches_a_direct_loop(spark, groups):
+    from aerostrata.operators.robust import sigma_clip
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs]
+    out = {r.bin: r for r in sigma_clip(spark.createDataFrame(rows, "bin int, temp double"),
+                                        ["bin"]).collect()}
+    for g, vs in groups.items():
+        vals, rounds = list(vs), 0
+        while len(vals) >= 2:
+            m, s = np.mean(vals), np.std(vals, ddof=1)
+            keep = [v for v in vals if not abs(v - m) > 3 * s]
+            if len(keep) == len(vals):
+                break
+            vals, rounds = keep, rounds + 1
+        r = out[g]
+        assert (r.kept, r.rounds) == (len(vals), rounds)
+        assert np.isclose(r.clipped_mean, np.mean(vals), rtol=1e-9)
