@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aerostrata.llm import codec, exact_copies, packing, token_counts
+from aerostrata.llm import (codec, exact_copies, language, lm_scoring, packing, quality_classifier,
+                            quality_rules, token_counts)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of equal documents and which document of each stays."""
     return exact_copies.exact_copies(_table(spark, data_dir, "documents"))
+
+
+def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document judged by the quality rules."""
+    return quality_rules.judge(_table(spark, data_dir, "documents"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labelled ones."""
+    return quality_classifier.classify(_table(spark, data_dir, "documents"),
+                                       _table(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document."""
+    return language.identify(_table(spark, data_dir, "documents"))
+
+
+def document_target_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document resembles those labelled good than the rest."""
+    return lm_scoring.score_by_difference(
+        _table(spark, data_dir, "documents"),
+        _table(spark, data_dir, "labels").where("quality = 1").select("doc_id"))
