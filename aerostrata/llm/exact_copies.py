@@ -20,7 +20,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.llm.storage import stored
+from aerostrata.llm.storage import keep_rows, stored
 
 NO_RIGHT = -1  # stands beside the last number of an odd row of numbers
 
@@ -67,16 +67,17 @@ def name_blocks(docs: DataFrame, text_col: str, block_size: int,
 
 def name_texts(docs: DataFrame, id_col: str, text_col: str, block_size: int = 4096,
                mark=salted_mark) -> tuple[DataFrame, DataFrame]:
-    """The rows (``row``, ``id``, ``text_sha256``) and their texts' identities
+    """The rows (``row``, ``id``, ``mark``, ``text_sha256``) and their texts' identities
     (``row``, ``blocks``, ``name``): texts are equal exactly if the number of
     blocks and the name agree."""
     names, seed = name_blocks(docs, text_col, block_size, mark)
     rows = stored(docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
+        F.md5(F.coalesce(F.col(text_col), F.lit(""))).alias("mark"),
         _with(_normalised(text_col), lambda t: F.struct(
             F.sha2(t, 256).alias("sha"),
             F.transform(_blocks(t, block_size), lambda b: mark(b, seed)).alias("marks"))).alias("t"))
-        .select("row", "id", F.col("t.sha").alias("text_sha256"), F.col("t.marks").alias("marks")),
+        .select("row", "id", "mark", F.col("t.sha").alias("text_sha256"), F.col("t.marks").alias("marks")),
         "texts")
     level = (rows.select("row", F.size("marks").alias("blocks"), F.posexplode("marks").alias("pos", "mark"))
              .join(names, "mark").select("row", "blocks", "pos", "name"))
@@ -102,6 +103,15 @@ def name_texts(docs: DataFrame, id_col: str, text_col: str, block_size: int = 40
     return rows.drop("marks"), out
 
 
+def _grouped(docs: DataFrame, id_col: str, text_col: str, block_size: int, mark) -> DataFrame:
+    rows, names = name_texts(docs, id_col, text_col, block_size, mark)
+    named = stored(rows.join(names, "row"), "named")
+    groups = stored(named.groupBy("blocks", "name").agg(
+        F.count("*").alias("group_size"),
+        F.max(F.struct("id", "row")).alias("keep")), "groups")
+    return named.join(groups, ["blocks", "name"]).withColumn("kept", F.col("row") == F.col("keep.row"))
+
+
 def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  block_size: int = 4096, mark=salted_mark) -> DataFrame:
     """Which row stays of every group of equal texts: the one with the largest id.
@@ -112,11 +122,11 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     equal. Of repeated rows with the same largest id exactly one is kept; a null
     id stays only if its group has no other. An empty table gives no rows.
     """
-    rows, names = name_texts(docs, id_col, text_col, block_size, mark)
-    named = stored(rows.join(names, "row"), "named")
-    groups = stored(named.groupBy("blocks", "name").agg(
-        F.count("*").alias("group_size"),
-        F.max(F.struct("id", "row")).alias("keep")), "groups")
-    return named.join(groups, ["blocks", "name"]).select(
-        F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256")
+    return _grouped(docs, id_col, text_col, block_size, mark).select(
+        F.col("id").alias(id_col), F.col("keep.id").alias("keep_id"), "group_size", "kept", "text_sha256")
+
+
+def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that ``exact_copies`` keeps, with all their columns."""
+    rows = stored(_grouped(docs, id_col, text_col, 4096, salted_mark).select("id", "mark", "kept"), "kept")
+    return keep_rows(docs, rows, rows.where("kept"), id_col, text_col)

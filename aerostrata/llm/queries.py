@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostrata.llm import (codec, exact_copies, language, lm_scoring, packing, quality_classifier,
-                            quality_rules, token_counts)
+                            quality_rules, surrogates, near_copies, token_counts)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,13 @@ def document_target_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm_scoring.score_by_difference(
         _table(spark, data_dir, "documents"),
         _table(spark, data_dir, "labels").where("quality = 1").select("doc_id"))
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
+    """Every document with personal data and secrets replaced."""
+    return surrogates.pseudonymise(_table(spark, data_dir, "documents"), key, count_col="n_replaced")
+
+
+def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document."""
+    return near_copies.near_copies(_table(spark, data_dir, "documents"))
