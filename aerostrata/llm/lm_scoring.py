@@ -47,7 +47,8 @@ def _blocks(texts: list[str]) -> Iterator[np.ndarray]:
 
 
 def count_sequences(docs: DataFrame, target_col: str, text_col: str = "text") -> np.ndarray:
-    """Counts of every bucket (rows: all documents, target documents). Each task
+    """Counts of every bucket (rows: all documents, scaled to the size of the
+    target, and target documents). Each task
     adds up its own documents; the buckets' sums reach the driver."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -69,6 +70,9 @@ def count_sequences(docs: DataFrame, target_col: str, text_col: str = "text") ->
             .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("target").alias("target")).toPandas())
     counts = np.zeros((2, STARTS[-1]), np.float32)
     counts[:, sums["bucket"]] = sums[["n", "target"]].to_numpy().T
+    seen = counts[:, :256].sum(1)
+    if seen[1]:  # as much text behind both models, so that both smooth alike
+        counts[0] *= seen[1] / seen[0]
     return counts
 
 

@@ -31,8 +31,8 @@ BANDS, ROWS = 24, 5
 VALUES = BANDS * ROWS
 STEP = 12  # MinHash values compared between two looks at the posterior
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-PART_TEXTS = 512
-PART_SEQUENCES = 200_000
+PART_TEXTS = 4096
+PART_SEQUENCES = 1_000_000
 
 _random = np.random.default_rng(20240229)
 FACTORS = _random.integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
@@ -113,13 +113,13 @@ def _spanning(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> list[tuple[int,
     return [(i, find(i)) for i in root if find(i) != i]
 
 
-def _dealt(members: DataFrame, group: str, parts: Column) -> DataFrame:
+def _dealt(members: DataFrame, parts: Column) -> DataFrame:
     """Every member once for each pair of parts that its own part is in."""
-    own = F.pmod(F.xxhash64("node", F.lit(1)), F.col("__parts")).cast("int")
-    return (members.withColumn("__parts", parts).withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("__parts").cast("int") - 1)))
+    own = F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int")
+    return (members.withColumn("parts", parts).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1)))
             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-            .drop("__parts", "other"))
+            .drop("other"))
 
 
 def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -167,9 +167,9 @@ def candidate_links(nodes: DataFrame, threshold: float, tolerance: float) -> Dat
             yield pd.DataFrame(found, columns=["u", "v"], dtype="int64")
 
     bands = nodes.select("node", F.explode("bands").alias("band"))
-    shared = stored(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = bands.join(shared, "band").join(nodes.select("node", "bytes"), "node")
-    return (_dealt(members, "band", F.ceil(F.col("n") / PART_TEXTS))
+    return (_dealt(members, F.ceil(F.col("n") / PART_TEXTS).cast("int"))
             .groupBy("band", "low", "high")
             .agg(F.collect_list(F.struct("node", "own", "bytes")).alias("members"))
             .select("low", "high", "members").mapInPandas(run, "u long, v long").distinct())
@@ -178,8 +178,11 @@ def candidate_links(nodes: DataFrame, threshold: float, tolerance: float) -> Dat
 def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which pairs of sets reach the threshold, from exact intersections."""
     sizes = np.array([len(s) for s in sets])
-    every, place = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    every, place, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = often > 1  # what only one set has adds to no intersection
+    owner = np.repeat(np.arange(len(sets)), sizes)[shared[place]]
+    place = (np.cumsum(shared) - 1)[place[shared[place]]]
+    every = every[shared]
     order = np.argsort(place, kind="stable")
     place, owner = place[order], owner[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
@@ -194,12 +197,14 @@ def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
 
 def exact_links(texts: DataFrame, threshold: float) -> DataFrame:
     """Exact comparison within clusters. ``texts``: node, cluster, parts, text.
-    Rows are either (node, null, its number of links) or (node, linked node, 0)."""
+    Rows are either (node, null, its number of links) or (node, linked node, 0);
+    ``whole`` tells that the cluster was compared in one task, so that the linked
+    node is the least of the node's class."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for low, high, members in zip(batch["low"], batch["high"], batch["members"]):
+            for low, high, parts, members in zip(*(batch[c] for c in batch)):
                 members = list({m["node"]: m for m in members}.values())
                 if len(members) < 2:
                     continue
@@ -209,19 +214,20 @@ def exact_links(texts: DataFrame, threshold: float) -> DataFrame:
                 np.fill_diagonal(linked, False)
                 if low != high:  # pairs within a part are counted where it meets itself
                     linked &= own[:, None] != own[None, :]
-                out += [(i, None, n) for i, n in zip(ids.tolist(), linked.sum(1).tolist()) if n]
+                out += [(i, None, n, parts == 1) for i, n in zip(ids.tolist(), linked.sum(1).tolist()) if n]
                 a, b = np.nonzero(np.triu(linked))
-                out += [(i, j, 0) for i, j in _spanning(ids[a], ids[b], ids)]
-            yield pd.DataFrame(out, columns=["node", "other", "links"]).astype({"other": "Int64"})
+                out += [(i, j, 0, parts == 1) for i, j in _spanning(ids[a], ids[b], ids)]
+            yield pd.DataFrame(out, columns=["node", "other", "links", "whole"]).astype({"other": "Int64"})
 
     @F.pandas_udf("binary")
     def as_set(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sequences(t).tobytes())
 
-    return (_dealt(texts.withColumn("set", as_set("text")).drop("text"), "cluster", F.col("parts"))
+    return (_dealt(texts.withColumn("set", as_set("text")).drop("text"), F.col("parts"))
             .groupBy("cluster", "low", "high")
-            .agg(F.collect_list(F.struct("node", "own", "set")).alias("members"))
-            .select("low", "high", "members").mapInPandas(compare, "node long, other long, links long"))
+            .agg(F.first("parts").alias("parts"), F.collect_list(F.struct("node", "own", "set")).alias("members"))
+            .select("low", "high", "parts", "members")
+            .mapInPandas(compare, "node long, other long, links long, whole boolean"))
 
 
 def _classed(docs: DataFrame, threshold: float, tolerance: float, id_col: str, text_col: str) -> DataFrame:
@@ -233,8 +239,8 @@ def _classed(docs: DataFrame, threshold: float, tolerance: float, id_col: str, t
     clusters = components(candidate_links(nodes, threshold, tolerance))
     members = stored(clusters.withColumnRenamed("root", "cluster").join(
         nodes.select("node", "id", "mark", "size"), "node"), "clustered")
-    parts = stored(members.groupBy("cluster").agg(F.greatest(
-        F.ceil(F.sum("size") / PART_SEQUENCES), F.ceil(F.count("*") / PART_TEXTS)).alias("parts")), "parts")
+    parts = members.groupBy("cluster").agg(F.greatest(
+        F.ceil(F.sum("size") / PART_SEQUENCES), F.ceil(F.count("*") / PART_TEXTS)).cast("int").alias("parts"))
     text = F.coalesce(F.col(text_col), F.lit(""))
     own = docs.select(F.col(id_col).alias("own_id"), F.md5(text).alias("own_mark"), text.alias("text"))
     texts = members.join(parts, "cluster").join(
@@ -242,7 +248,11 @@ def _classed(docs: DataFrame, threshold: float, tolerance: float, id_col: str, t
         "node", "cluster", "parts", "text")
     found = stored(exact_links(texts, threshold), "exact-links")
     links = found.where("other IS NULL").groupBy("node").agg(F.sum("links").alias("links"))
-    roots = components(found.where("other IS NOT NULL").select(F.col("node").alias("u"), F.col("other").alias("v")))
+    joined = found.where("other IS NOT NULL").select(F.col("node").alias("u"), F.col("other").alias("v"), "whole")
+    roots = joined.where("whole").select(F.col("u").alias("node"), F.col("v").alias("root"))
+    across = joined.where("NOT whole").select("u", "v")
+    if not across.isEmpty():
+        roots = roots.unionByName(components(across))
     classed = (nodes.select("node", "digest", "id").join(roots, "node", "left").join(links, "node", "left")
                .select("digest", "id", F.coalesce("root", "node").alias("root"),
                        F.coalesce("links", F.lit(0)).cast("long").alias("links")))
