@@ -1,14 +1,10 @@
 """Iterative sigma clipping per bin.
 
 Each round computes the mean m and sample deviation s of the values still
-kept in each bin and removes every value with |T - m| > 3 s. The kept set of
-a bin is therefore the values that passed every earlier round's test.
-
-Rounds do not need individual samples, only each group's distinct values
-and how often they occur: the values are counted once (combined map-side),
-checkpointed, and every round aggregates that table, whose size is bounded by
-the number of distinct values rather than samples. Only the number of groups
-still changing comes back to the driver to decide whether to go on.
+kept in each bin and removes every value with |T - m| > 3 s. What stays is an
+interval of the bin's values, so the values themselves are counted and written
+once, and a round only moves the interval's two ends. The per-group intervals
+are bounded by the number of groups and are broadcast to each round.
 """
 
 from __future__ import annotations
@@ -33,50 +29,37 @@ def _moments(weighted: DataFrame, group: list[str]) -> DataFrame:
 
 
 def sigma_clip(binned: DataFrame, group: list[str], value: str = "temp",
-               nsigma: float = 3.0, max_rounds: int = 100) -> DataFrame:
+               nsigma: float = 3.0) -> DataFrame:
     """Per group: clipped_mean, clipped_std, kept, removed and rounds.
 
     ``binned`` holds the group columns and ``value``; NULL values are ignored.
-    Stops for a group after a round that removes nothing or when fewer than
-    two values remain. Per-group statistics are bounded by the number of
-    groups and are broadcast to each round.
+    Goes on until a round removes nothing anywhere. Every counted round removes
+    at least one value, so this ends; below two values nothing is removed.
     """
     checkpoint_root(binned.sparkSession)
-    # One row per (group, distinct value) with its count and whether it is
-    # still kept; every round rewrites this table (checkpointed, so the
-    # lineage does not grow with the rounds).
     vals = (binned.select(*group, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-            .groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))
-            .withColumn("_alive", F.lit(True))).checkpoint()
-    state = vals.groupBy(*group).agg(F.sum("_c").alias("_total")).withColumns({
-        "_rounds": F.lit(0), "_done": F.lit(False)}).checkpoint()
-    for _ in range(max_rounds):
-        active = state.where(~F.col("_done")).select(*group)
-        alive = vals.where(F.col("_alive")).join(F.broadcast(active), group, "left_semi")
-        stats = _moments(alive.select(*group, "_v", "_c"), group).withColumn(
-            "_t", F.lit(nsigma) * F.col("_s"))
-        outside = F.abs(F.col("_v") - F.col("_m")) > F.col("_t")
-        cut = alive.join(F.broadcast(stats.select(*group, "_m", "_t")), group).groupBy(
-            *group).agg(F.sum(F.when(outside, F.col("_c")).otherwise(F.lit(0))).alias("_cut"))
-        # One row per active group: small, cached for the two joins below.
-        judged = stats.join(cut, group).withColumn(
-            "_removing", (F.col("_n") >= 2) & (F.col("_cut") > 0)).select(
-            *group, "_m", "_t", "_removing").cache()
-        if judged.where(F.col("_removing")).limit(1).count() == 0:
-            judged.unpersist()
-            break
-        drop = F.coalesce(F.col("_removing") & outside, F.lit(False))
-        vals = (vals.join(F.broadcast(judged), group, "left")
-                .withColumn("_alive", F.col("_alive") & ~drop)
-                .select(*group, "_v", "_c", "_alive")).checkpoint()
-        removing = F.coalesce(F.col("_removing"), F.lit(False))
-        state = (state.join(F.broadcast(judged.select(*group, "_removing")), group, "left")
-                 .select(*group, "_total",
-                         (F.col("_rounds") + F.when(removing, 1).otherwise(0)).alias("_rounds"),
-                         (F.col("_done") | ~removing).alias("_done"))).checkpoint()
-        judged.unpersist()
-    kept = _moments(vals.where(F.col("_alive")).select(*group, "_v", "_c"), group)
-    out = kept.join(state.select(*group, "_total", "_rounds"), group)
+            .groupBy(*group, "_v").agg(F.count(F.lit(1)).alias("_c"))).checkpoint()
+    state = vals.groupBy(*group).agg(
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_c").alias("_left"),
+        F.sum("_c").alias("_total")).withColumns({
+            "_rounds": F.lit(0), "_open": F.lit(True)}).checkpoint()
+
+    def within(groups: DataFrame) -> DataFrame:
+        return vals.join(F.broadcast(groups.select(*group, "_lo", "_hi")), group).where(
+            F.col("_v").between(F.col("_lo"), F.col("_hi"))).select(*group, "_v", "_c")
+
+    while not state.where("_open").isEmpty():
+        inside = within(state.where("_open"))
+        stats = _moments(inside, group).select(*group, "_m", "_s")
+        outside = F.coalesce(F.abs(F.col("_v") - F.col("_m")) > F.lit(nsigma) * F.col("_s"), F.lit(False))
+        kept = inside.join(F.broadcast(stats), group).where(~outside).groupBy(*group).agg(
+            F.min("_v").alias("_lo2"), F.max("_v").alias("_hi2"), F.sum("_c").alias("_left2"))
+        removed = F.coalesce(F.col("_left2") < F.col("_left"), F.lit(False))
+        state = state.join(F.broadcast(kept), group, "left").select(
+            *group, F.coalesce("_lo2", "_lo").alias("_lo"), F.coalesce("_hi2", "_hi").alias("_hi"),
+            F.coalesce("_left2", "_left").alias("_left"), "_total",
+            (F.col("_rounds") + removed.cast("int")).alias("_rounds"), removed.alias("_open")).checkpoint()
+    out = _moments(within(state), group).join(state.select(*group, "_total", "_rounds"), group)
     return out.select(*group, F.col("_m").alias("clipped_mean"),
                       F.col("_s").alias("clipped_std"), F.col("_n").alias("kept"),
                       (F.col("_total") - F.col("_n")).alias("removed"),

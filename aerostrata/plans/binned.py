@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostrata.functions.binning import assign_bins
+from aerostrata.functions.binning import BinAxis, assign_bins
 from aerostrata.functions.timeutil import utc_month, utc_year
 from aerostrata.operators.binned import (bin_means_join, bin_profile_stats as
                                          profile_stats, dense_bins,
@@ -83,10 +83,10 @@ def approx_bin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
 
 
-def _summary(buoy: DataFrame) -> DataFrame:
+def summarise(buoy: DataFrame, axis: BinAxis = ALT_1KM, column: str = "alt_temp") -> DataFrame:
     """Bin summary over samples carrying n2: means, exact medians, deviations,
-    count and unstable fraction per 1 km bin."""
-    binned = with_bin(buoy, ALT_1KM)
+    count and unstable fraction per bin of ``column``."""
+    binned = with_bin(buoy, axis, column)
     stats = binned.groupBy("bin").agg(
         F.count("temp").alias("count"),
         F.avg("alt_temp").alias("alt_mean"), F.stddev_samp("alt_temp").alias("alt_std"),
@@ -95,7 +95,7 @@ def _summary(buoy: DataFrame) -> DataFrame:
         F.count_if(F.col("n2") < 0).alias("_unstable"))
     meds = exact_medians(binned, ["bin"], {"alt_med": "alt_temp", "temp_med": "temp",
                                            "n2_med": "n2"})
-    out = with_mid(stats.join(meds, "bin", "left"), ALT_1KM)
+    out = with_mid(stats.join(meds, "bin", "left"), axis)
     out = out.withColumn("frac_unstab", F.try_divide(F.col("_unstable").cast("double"),
                                                      F.col("count").cast("double")))
     return out.select("bin_mid", "count", "alt_mean", "alt_med", "alt_std", "temp_mean",
@@ -105,7 +105,7 @@ def _summary(buoy: DataFrame) -> DataFrame:
 def bin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 1 km bin over all profiles: statistics of altitude, temperature and
     N^2 (altitude-dependent gravity) with the unstable fraction."""
-    return _summary(with_buoyancy(samples(spark, data_dir), constant_g=False))
+    return summarise(with_buoyancy(samples(spark, data_dir), constant_g=False))
 
 
 def unstable_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def stability_profile(spark: SparkSession, data_dir: str, out_dir: str | None =
     first = (s.select("orbit").distinct().orderBy("orbit").limit(n_profiles))
     chosen = s.join(F.broadcast(first), "orbit", "left_semi")
     buoy = with_buoyancy(chosen, variable_g=False).withColumn("n2", F.col("n2_const"))
-    summary = _summary(buoy).where((F.col("count") > 10) & (F.col("bin_mid") < 180))
+    summary = summarise(buoy).where((F.col("count") > 10) & (F.col("bin_mid") < 180))
     path = out_dir or work_dir(spark, "stability_profile")
     write_stats_csv(summary, path, "bin_mid")
     return spark.read.schema(summary.schema).option("header", True).csv(path)
@@ -172,7 +172,8 @@ def rolling_orbit_stats(spark: SparkSession, data_dir: str, n_anchors: int = 50,
     s = samples(spark, data_dir).where(F.col("inout") == F.lit("i"))
     anchors = (s.select(F.col("orbit").alias("anchor_orbit")).distinct()
                .orderBy("anchor_orbit").limit(n_anchors))
-    binned = with_bin(s, ALT_2KM).select("orbit", "bin", "temp")
+    last = anchors.agg(F.max("anchor_orbit")).scalar()
+    binned = with_bin(s.where(F.col("orbit") < last + F.lit(width)), ALT_2KM).select("orbit", "bin", "temp")
     stats = rolling_window_stats(binned, F.broadcast(anchors), width, min_count=min_count)
     return with_mid(stats, ALT_2KM).select("anchor_orbit", "bin", "bin_mid", "temp_mean",
                                            "temp_std", "temp_count")

@@ -61,9 +61,10 @@ def first_n_orbits(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame
 
 def first_n_profiles(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """The first n profiles in key order with their distinct level counts."""
-    per = (read_table(spark, data_dir, "profile_samples")
-           .groupBy("orbit", "inout").agg(F.count_distinct("level").alias("samples")))
-    first = per.orderBy("orbit", "inout").limit(n)
+    table = read_table(spark, data_dir, "profile_samples").select("orbit", "inout", "level")
+    chosen = table.select("orbit", "inout").distinct().orderBy("orbit", "inout").limit(n)
+    first = table.join(F.broadcast(chosen), ["orbit", "inout"], "left_semi").groupBy(
+        "orbit", "inout").agg(F.count_distinct("level").alias("samples"))
     return first.select(
         F.col("orbit").cast("int"), "inout",
         F.row_number().over(Window.orderBy("orbit", "inout")).cast("int").alias("rank"),
@@ -71,8 +72,12 @@ def first_n_profiles(spark: SparkSession, data_dir: str, n: int = 30) -> DataFra
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The first n samples in key order (a top-k, not a full sort)."""
-    return samples(spark, data_dir).orderBy(*SAMPLE_KEY).limit(n)
+    """The first n samples in key order: their keys are found first, so only
+    those rows' copies are merged."""
+    raw = raw_samples(spark, data_dir)
+    first = raw.select(*SAMPLE_KEY).distinct().orderBy(*SAMPLE_KEY).limit(n)
+    rows = raw.join(F.broadcast(first), SAMPLE_KEY, "left_semi")
+    return distinct_samples(rows).orderBy(*SAMPLE_KEY).limit(n)
 
 
 def sort_order() -> list:

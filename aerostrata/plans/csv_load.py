@@ -9,13 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from aerostrata.schema import CSV_COLUMNS, SAMPLE_COLUMNS
+from aerostrata.schema import CSV_COLUMNS, CSV_SCHEMA, SAMPLE_COLUMNS
 from aerostrata.session import work_dir
 from aerostrata.sources.csv_lines import classify_lines, typed_rows
 from aerostrata.sources.tables import raw_samples, read_table
 
 LOADED_COLUMNS = ["file_name", "line_no", *CSV_COLUMNS]
+LOAD_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
+    *CSV_SCHEMA.fields, T.StructField("reason", T.StringType()),
+    T.StructField("line", T.StringType()), T.StructField("kind", T.StringType())])
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +43,17 @@ def load_sample_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "file_name", F.col("line_no").cast("int").alias("line_no"), *CSV_COLUMNS, "reason",
         F.when(F.col("kind") == F.lit("bad"), F.col("line")).alias("line"), "kind")
     out.write.mode("errorifexists").partitionBy("kind").parquet(path)
-    return spark.read.parquet(f"{path}/kind=data").select(*LOADED_COLUMNS)
+    return _loaded(spark, path, "data").select(*LOADED_COLUMNS)
+
+
+def _loaded(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """One kind of a load's lines; no rows if the export had none."""
+    return spark.read.schema(LOAD_SCHEMA).parquet(out_dir).where(F.col("kind") == F.lit(kind))
 
 
 def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     """The lines a load put aside, with file, line number and reason."""
-    return spark.read.parquet(f"{out_dir}/kind=bad").select("file_name", "line_no", "reason",
-                                                           "line")
+    return _loaded(spark, out_dir, "bad").select("file_name", "line_no", "reason", "line")
 
 
 def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def normalized_line(line: Column) -> Column:
     """Strip one trailing carriage return and a leading byte-order mark."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, r"\r\z", "")
     return F.regexp_replace(no_cr, "^\uFEFF", "")
 
 
@@ -60,7 +60,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     orb = fields["orbit"]
     orb_num = F.when(~_missing(orb) & orb.rlike(_NUMBER), orb.cast("double"))
     orb_ok = _missing(orb) | (orb_num.isNotNull() & (orb_num == F.floor(orb_num))
-                              & (F.abs(orb_num) < F.lit(2.0e9)))
+                              & orb_num.between(-2**31, 2**31 - 1))
     parsed["orbit"] = F.when(orb_ok & orb_num.isNotNull(), orb_num.cast("int"))
     checks.append(("orbit", orb_ok))
 
