@@ -175,6 +175,22 @@ def candidate_links(nodes: DataFrame, threshold: float, tolerance: float) -> Dat
             .select("low", "high", "members").mapInPandas(run, "u long, v long").distinct())
 
 
+def _likely(rows: DataFrame, mark: str, wanted: DataFrame, bits: int = 1 << 26) -> DataFrame:
+    """The rows whose ``mark`` may be among the wanted ones, so that most others
+    are left out before a shuffle. The wanted marks set bits of a bitmap that has
+    the same size (8 MB) for every corpus, in blocks of 32768 bits."""
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(bits))
+    bitmap = wanted.select(place("mark").alias("at")).groupBy(
+        F.floor(F.col("at") / 32768).alias("block")).agg(
+        F.bitmap_construct_agg(F.col("at") % 32768).alias("bitmap"))
+    at = F.col("__at") % 32768
+    byte = F.conv(F.hex(F.substring(F.col("bitmap"), (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.call_function("getbit", byte, (at % 8).cast("int")) == 1
+    return rows.withColumn("__at", place(mark)).join(
+        F.broadcast(bitmap), F.floor(F.col("__at") / 32768) == F.col("block")).where(is_set).drop(
+        "__at", "block", "bitmap")
+
+
 def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """Which pairs of sets reach the threshold, from exact intersections."""
     sizes = np.array([len(s) for s in sets])
@@ -244,7 +260,7 @@ def _classed(docs: DataFrame, threshold: float, tolerance: float, id_col: str, t
     text = F.coalesce(F.col(text_col), F.lit(""))
     own = docs.select(F.col(id_col).alias("own_id"), F.md5(text).alias("own_mark"), text.alias("text"))
     texts = members.join(parts, "cluster").join(
-        own, F.col("id").eqNullSafe(F.col("own_id")) & (F.col("mark") == F.col("own_mark"))).select(
+        _likely(own, "own_mark", members), F.col("id").eqNullSafe(F.col("own_id")) & (F.col("mark") == F.col("own_mark"))).select(
         "node", "cluster", "parts", "text")
     found = stored(exact_links(texts, threshold), "exact-links")
     links = found.where("other IS NULL").groupBy("node").agg(F.sum("links").alias("links"))
