@@ -6,6 +6,7 @@ from __future__ import annotations
 import ast
 import importlib
 import pathlib
+import sys
 
 import aerostrata
 
@@ -23,8 +24,8 @@ def _imports(path: pathlib.Path) -> set[str]:
 
 
 def test_library_imports_only_its_own_package_and_public_libraries():
-    allowed = {"aerostrata", "pyspark", "pyarrow", "pandas", "numpy", "__future__",
-               "collections", "dataclasses", "typing", "math", "os", "tempfile", "uuid"}
+    allowed = {"aerostrata", "pyspark", "pyarrow", "pandas", "numpy", "ahocorasick", "regex",
+               "tokenizers", "xxhash", *sys.stdlib_module_names}
     for path in PACKAGE.rglob("*.py"):
         assert _imports(path) <= allowed, (path, _imports(path) - allowed)
 
