@@ -252,7 +252,7 @@ def _classed(docs: DataFrame, threshold: float, tolerance: float, id_col: str, t
     nodes = stored(rows.groupBy("digest").agg(
         F.min(F.struct("id", "mark", "size", "bytes", "bands")).alias("first")).select(
         F.monotonically_increasing_id().alias("node"), "digest", "first.*"), "distinct-texts")
-    clusters = components(candidate_links(nodes, threshold, tolerance))
+    clusters = components(stored(candidate_links(nodes, threshold, tolerance), "candidates"))
     members = stored(clusters.withColumnRenamed("root", "cluster").join(
         nodes.select("node", "id", "mark", "size"), "node"), "clustered")
     parts = members.groupBy("cluster").agg(F.greatest(
