@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from aerostrata.llm.components import components
 from aerostrata.llm.storage import keep_rows, stored
+from aerostrata.llm.vocabulary import Remembered
 
 WIDTH = 5
 BANDS, ROWS = 24, 5
@@ -35,17 +36,19 @@ PART_TEXTS = 4096
 PART_SEQUENCES = 1_000_000
 
 _random = np.random.default_rng(20240229)
-FACTORS = _random.integers(1, 1 << 63, VALUES, dtype=np.uint64) | np.uint64(1)
-SHIFTS = _random.integers(0, 1 << 63, VALUES, dtype=np.uint64)
+FACTORS = _random.integers(0, 1 << 32, (VALUES, 1), dtype=np.uint32) | np.uint32(1)
+SHIFTS = _random.integers(0, 1 << 32, (VALUES, 1), dtype=np.uint32)
+
+_word_hash = Remembered(lambda word: xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")))
 
 
 def sequences(text: str) -> np.ndarray:
     """Hashes of the distinct five-word sequences of a text in lower case. A
     shorter text is one sequence; a text without words has none."""
-    words = [xxhash.xxh3_64_intdigest(w.encode("utf-8", "replace")) for w in WORDS.findall(text.lower())]
+    words = WORDS.findall(text.lower())
     if not words:
         return np.zeros(0, np.uint64)
-    hashes = np.array(words, np.uint64)
+    hashes = np.fromiter(map(_word_hash.__getitem__, words), np.uint64, len(words))
     size = min(WIDTH, len(hashes))
     out = np.zeros(len(hashes) - size + 1, np.uint64)
     for k in range(size):
@@ -54,13 +57,13 @@ def sequences(text: str) -> np.ndarray:
     return np.unique(out)
 
 
-def minhashes(own: np.ndarray, at_once: int = 1 << 14) -> np.ndarray:
-    """The least of every hash function over a set, as 32-bit values."""
+def minhashes(own: np.ndarray, at_once: int = 1 << 10) -> np.ndarray:
+    """The least of every hash function over a set of hashes. The functions
+    permute the 32-bit numbers, so they need no wider arithmetic."""
+    own = own.astype(np.uint32)
     least = np.full(VALUES, np.iinfo(np.uint32).max, np.uint32)
     for k in range(0, len(own), at_once):
-        block = own[k:k + at_once]
-        for i in range(VALUES):
-            least[i] = min(least[i], int((block * FACTORS[i] + SHIFTS[i] >> np.uint64(32)).min()))
+        np.minimum(least, (own[k:k + at_once] * FACTORS + SHIFTS).min(1), out=least)
     return least
 
 
