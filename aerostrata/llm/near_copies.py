@@ -39,7 +39,8 @@ _random = np.random.default_rng(20240229)
 FACTORS = _random.integers(0, 1 << 32, (VALUES, 1), dtype=np.uint32) | np.uint32(1)
 SHIFTS = _random.integers(0, 1 << 32, (VALUES, 1), dtype=np.uint32)
 
-_word_hash = Remembered(lambda word: xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")))
+_word_hash = Remembered(lambda word: xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")),
+                        most=1 << 16)
 
 
 def sequences(text: str) -> np.ndarray:
@@ -86,34 +87,41 @@ def least_agreeing(threshold: float, tolerance: float) -> tuple[int, ...]:
     return tuple(out)
 
 
-def _surviving(left: np.ndarray, right: np.ndarray, least: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows whose agreement never falls below what is asked."""
-    agree = np.zeros((len(left), len(right)), np.int16)
-    for i in range(STEP):
-        agree += left[:, i, None] == right[None, :, i]
-    a, b = np.nonzero(agree >= least[0])
-    agree = agree[a, b]
-    for look in range(1, len(least)):
-        own = slice(look * STEP, (look + 1) * STEP)
-        agree = agree + (left[a, own] == right[b, own]).sum(1)
-        kept = agree >= least[look]
-        a, b, agree = a[kept], b[kept], agree[kept]
-    return a, b
-
-
-def _spanning(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> list[tuple[int, int]]:
-    """Links to one member of each connected part, in place of all given links."""
-    root = {int(i): int(i) for i in ids}
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
-    for i, j in zip(a.tolist(), b.tolist()):
-        i, j = find(i), find(j)
-        root[max(i, j)] = min(i, j)
-    return [(i, find(i)) for i in root if find(i) != i]
+def _surviving(left: np.ndarray, right: np.ndarray, least: tuple[int, ...],
+               at_once: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows whose agreement never falls below what is asked, a few rows
+    of the left side at a time."""
+    for k in range(0, len(left), at_once):
+        rows = left[k:k + at_once]
+        agree = np.zeros((len(rows), len(right)), np.int16)
+        for i in range(STEP):
+            agree += rows[:, i, None] == right[None, :, i]
+        a, b = np.nonzero(agree >= least[0])
+        agree = agree[a, b]
+        for look in range(1, len(least)):
+            own = slice(look * STEP, (look + 1) * STEP)
+            agree = agree + (rows[a, own] == right[b, own]).sum(1)
+            kept = agree >= least[look]
+            a, b, agree = a[kept], b[kept], agree[kept]
+        yield a + k, b
+
+
+def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give all places that the pairs connect the least of them as their root."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        apart = low != high
+        if not apart.any():
+            return
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
+def _spanning(root: np.ndarray, ids: np.ndarray) -> list[tuple[int, int]]:
+    """A link from every place to its root, in place of all links found."""
+    hung = np.flatnonzero(root != np.arange(len(root)))
+    return list(zip(ids[hung].tolist(), ids[root[hung]].tolist()))
 
 
 def _dealt(members: DataFrame, parts: Column) -> DataFrame:
@@ -161,12 +169,15 @@ def candidate_links(nodes: DataFrame, threshold: float, tolerance: float) -> Dat
             for low, high, members in zip(batch["low"], batch["high"], batch["members"]):
                 if len(members) < 2:
                     continue
+                members = sorted(members, key=lambda m: m["node"])
                 ids = np.array([m["node"] for m in members])
                 own = np.array([m["own"] for m in members])
                 values = np.frombuffer(b"".join(m["bytes"] for m in members), np.uint8).reshape(-1, VALUES)
                 left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-                a, b = _surviving(values[left], values[right], least)
-                found += _spanning(ids[left[a]], ids[right[b]], ids)
+                root = np.arange(len(ids))
+                for a, b in _surviving(values[left], values[right], least):
+                    _join(root, left[a], right[b])
+                found += _spanning(root, ids)
             yield pd.DataFrame(found, columns=["u", "v"], dtype="int64")
 
     bands = nodes.select("node", F.explode("bands").alias("band"))
@@ -194,8 +205,10 @@ def _likely(rows: DataFrame, mark: str, wanted: DataFrame, bits: int = 1 << 26)
         "__at", "block", "bitmap")
 
 
-def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
-    """Which pairs of sets reach the threshold, from exact intersections."""
+def _similar(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: float,
+             at_once: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a left and a right set that reach the threshold, from exact
+    intersections, a few left sets at a time."""
     sizes = np.array([len(s) for s in sets])
     every, place, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = often > 1  # what only one set has adds to no intersection
@@ -204,14 +217,18 @@ def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     every = every[shared]
     order = np.argsort(place, kind="stable")
     place, owner = place[order], owner[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    common = np.zeros((len(left), len(right)), np.float32)
     width = max(256, (1 << 22) // len(sets))
     for k in range(0, len(every), width):
         a, b = np.searchsorted(place, [k, k + width])
         has = np.zeros((len(sets), min(width, len(every) - k)), np.float32)
         has[owner[a:b], place[a:b] - k] = 1
-        common += has @ has.T
-    return common >= threshold * (sizes[:, None] + sizes[None, :] - common) - 1e-6
+        common += has[left] @ has[right].T
+    for k in range(0, len(left), at_once):
+        own, shared = left[k:k + at_once], common[k:k + at_once]
+        a, b = np.nonzero(shared >= threshold * (sizes[own, None] + sizes[right] - shared) - 1e-6)
+        a, b = own[a], right[b]
+        yield a[a != b], b[a != b]
 
 
 def exact_links(texts: DataFrame, threshold: float) -> DataFrame:
@@ -224,18 +241,21 @@ def exact_links(texts: DataFrame, threshold: float) -> DataFrame:
         for batch in batches:
             out = []
             for low, high, parts, members in zip(*(batch[c] for c in batch)):
-                members = list({m["node"]: m for m in members}.values())
+                members = sorted({m["node"]: m for m in members}.values(), key=lambda m: m["node"])
                 if len(members) < 2:
                     continue
                 ids = np.array([m["node"] for m in members])
                 own = np.array([m["own"] for m in members])
-                linked = _similar([np.frombuffer(m["set"], np.uint64) for m in members], threshold)
-                np.fill_diagonal(linked, False)
-                if low != high:  # pairs within a part are counted where it meets itself
-                    linked &= own[:, None] != own[None, :]
-                out += [(i, None, n, parts == 1) for i, n in zip(ids.tolist(), linked.sum(1).tolist()) if n]
-                a, b = np.nonzero(np.triu(linked))
-                out += [(i, j, 0, parts == 1) for i, j in _spanning(ids[a], ids[b], ids)]
+                left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
+                root, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+                for a, b in _similar([np.frombuffer(m["set"], np.uint64) for m in members],
+                                     left, right, threshold):
+                    links += np.bincount(a, minlength=len(ids))
+                    if low != high:  # within one part every pair comes up both ways
+                        links += np.bincount(b, minlength=len(ids))
+                    _join(root, a, b)
+                out += [(i, None, n, parts == 1) for i, n in zip(ids.tolist(), links.tolist()) if n]
+                out += [(i, j, 0, parts == 1) for i, j in _spanning(root, ids)]
             yield pd.DataFrame(out, columns=["node", "other", "links", "whole"]).astype({"other": "Int64"})
 
     @F.pandas_udf("binary")
