@@ -87,25 +87,6 @@ def least_agreeing(threshold: float, tolerance: float) -> tuple[int, ...]:
     return tuple(out)
 
 
-def _surviving(left: np.ndarray, right: np.ndarray, least: tuple[int, ...],
-               at_once: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows whose agreement never falls below what is asked, a few rows
-    of the left side at a time."""
-    for k in range(0, len(left), at_once):
-        rows = left[k:k + at_once]
-        agree = np.zeros((len(rows), len(right)), np.int16)
-        for i in range(STEP):
-            agree += rows[:, i, None] == right[None, :, i]
-        a, b = np.nonzero(agree >= least[0])
-        agree = agree[a, b]
-        for look in range(1, len(least)):
-            own = slice(look * STEP, (look + 1) * STEP)
-            agree = agree + (rows[a, own] == right[b, own]).sum(1)
-            kept = agree >= least[look]
-            a, b, agree = a[kept], b[kept], agree[kept]
-        yield a + k, b
-
-
 def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Give all places that the pairs connect the least of them as their root."""
     while True:
@@ -118,6 +99,28 @@ def _join(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = root[root]
 
 
+def _connected(values: np.ndarray, left: np.ndarray, right: np.ndarray, least: tuple[int, ...],
+               at_once: int = 128) -> np.ndarray:
+    """The root of every row of ``values`` when all left and right rows are
+    joined whose agreement never falls below what is asked. A few left rows are
+    compared at a time; pairs that are connected already are not looked at again."""
+    root = np.arange(len(values))
+    for k in range(0, len(left), at_once):
+        rows = left[k:k + at_once]
+        agree = np.zeros((len(rows), len(right)), np.int16)
+        for i in range(STEP):
+            agree += values[rows, i, None] == values[right, i]
+        a, b = np.nonzero((agree >= least[0]) & (root[rows, None] != root[right]))
+        agree, a, b = agree[a, b], rows[a], right[b]
+        for look in range(1, len(least)):
+            own = slice(look * STEP, (look + 1) * STEP)
+            agree = agree + (values[a, own] == values[b, own]).sum(1)
+            kept = agree >= least[look]
+            a, b, agree = a[kept], b[kept], agree[kept]
+        _join(root, a, b)
+    return root
+
+
 def _spanning(root: np.ndarray, ids: np.ndarray) -> list[tuple[int, int]]:
     """A link from every place to its root, in place of all links found."""
     hung = np.flatnonzero(root != np.arange(len(root)))
@@ -174,10 +177,7 @@ def candidate_links(nodes: DataFrame, threshold: float, tolerance: float) -> Dat
                 own = np.array([m["own"] for m in members])
                 values = np.frombuffer(b"".join(m["bytes"] for m in members), np.uint8).reshape(-1, VALUES)
                 left, right = np.flatnonzero(own == low), np.flatnonzero(own == high)
-                root = np.arange(len(ids))
-                for a, b in _surviving(values[left], values[right], least):
-                    _join(root, left[a], right[b])
-                found += _spanning(root, ids)
+                found += _spanning(_connected(values, left, right, least), ids)
             yield pd.DataFrame(found, columns=["u", "v"], dtype="int64")
 
     bands = nodes.select("node", F.explode("bands").alias("band"))
