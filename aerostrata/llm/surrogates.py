@@ -21,8 +21,12 @@ MALE = "Mr|Herr|Herrn|Monsieur|Señor|Sr|господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
 NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
 SECRET = r"(?:password|passwd|pwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?"
-ENTITY = "|".join([
-    rf"(?<={SECRET})[A-Za-z0-9+/_.-]{{8,}}",
+# What all entities have in common is asked first, so that most places in a text
+# are left after a look at one or two characters: an entity starts with a printable
+# ASCII character or a capital after a space, and within a word only with a digit.
+START = r"(?:(?<![A-Za-z])|(?=\d))(?=[!-~]|(?<= )\p{Lu})"
+ENTITY = START + "(?:%s)" % "|".join([
+    rf"(?<=[=:\s\"'])(?<=[=:]\s{{0,2}}[\"']?)(?<={SECRET})[A-Za-z0-9+/_.-]{{8,}}",
     r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\w-]+(?:\.[\w-]+)+",
     r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
@@ -31,7 +35,7 @@ ENTITY = "|".join([
     r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     r"(?<![\w(])(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}(?!\d)",
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    rf"(?<=\b(?:{MALE}|{FEMALE})\.? ){NAME}(?: {NAME}){{0,2}}",
+    rf"(?<= )(?=\p{{Lu}})(?<=\b(?:{MALE}|{FEMALE})\.? ){NAME}(?: {NAME}){{0,2}}",
 ])
 # Every entity has a digit or an at sign, or follows a title or a secret's name.
 HINT = rf"[0-9@]|\b(?:{MALE}|{FEMALE})\b|(?:password|passwd|pwd|secret|token|api_key)"
@@ -131,11 +135,15 @@ def _spelled(made: Column, kind: Column, form: Column) -> Column:
         F.split(form, ""), start, step, lambda out: out["text"])).otherwise(made)
 
 
-def _found(text: Column) -> Column:
+def _gaps(text: Column) -> Column:
+    """What stands between the entities of a text; NULL if it has none for sure."""
+    return F.when(text.rlike(HINT), F.split(text, ENTITY, -1))
+
+
+def _found(text: Column, gaps: Column) -> Column:
     """The parts of every entity of a text, in order."""
-    gaps = F.split(text, ENTITY, -1)
-    return F.when(text.rlike(HINT), _with(gaps, lambda own: F.transform(
-        F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), lambda e, k: _parts(e, F.get(own, k)))))
+    return F.when(F.size(gaps) > 1, F.transform(
+        F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), lambda e, k: _parts(e, F.get(gaps, k))))
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -166,7 +174,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text",
     stay null, texts without entities stay equal, repeated rows stay repeated.
     """
     text = F.col(text_col)
-    entities = stored(docs.select(F.explode(F.flatten(_found(text))).alias("part"))
+    every = _with(_gaps(text), lambda gaps: F.flatten(_found(text, gaps)))
+    entities = stored(docs.select(F.explode(every).alias("part"))
                       .select("part.kind", "part.entity").distinct(), "entities")
     moved = distinct_surrogates(entities, key).where("attempt > 0")
     columns, mark, later = docs.columns, "__text_mark", "__attempts"
@@ -177,7 +186,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text",
         moved = moved.select(name.alias("name"), "attempt")
         per_text = stored(
             docs.select(F.md5(text).alias(mark), F.explode(F.array_distinct(F.transform(
-                F.flatten(_found(text)), lambda p: F.concat_ws("\n", p["kind"], p["entity"])))).alias("name"))
+                every, lambda p: F.concat_ws("\n", p["kind"], p["entity"])))).alias("name"))
             .distinct().join(moved, "name").groupBy(mark)
             .agg(F.map_from_entries(F.collect_list(F.struct("name", "attempt"))).alias(later)), "attempts")
         docs = docs.withColumn(mark, F.md5(text)).join(per_text, mark, "left")
@@ -187,13 +196,13 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text",
             F.col(later), F.concat_ws("\n", part["kind"], part["entity"])), F.lit(0))
         return _spelled(surrogate(part["kind"], part["entity"], attempt, key), part["kind"], part["form"])
 
-    def joined(found: Column) -> Column:
-        return F.when(F.size(found) > 0, _with(F.split(text, ENTITY, -1), lambda gaps: F.array_join(
+    def joined(gaps: Column, found: Column) -> Column:
+        return F.when(F.size(found) > 0, F.array_join(
             F.transform(gaps, lambda gap, k: F.concat(gap, F.coalesce(F.array_join(
-                F.transform(F.get(found, k), replaced), " "), F.lit("")))), ""))).otherwise(text)
+                F.transform(F.get(found, k), replaced), " "), F.lit("")))), "")).otherwise(text)
 
-    result = _with(_found(text), lambda found: F.struct(
-        joined(found).alias("text"), F.greatest(F.size(found), F.lit(0)).cast("long").alias("n")))
+    result = _with(_gaps(text), lambda gaps: _with(_found(text, gaps), lambda found: F.struct(
+        joined(gaps, found).alias("text"), F.greatest(F.size(found), F.lit(0)).cast("long").alias("n"))))
     out = docs.withColumn("__replaced", result)
     counted = [F.col("__replaced.n").alias(count_col)] if count_col else []
     return out.select(*(F.coalesce(F.col("__replaced.text"), text).alias(c) if c == text_col else F.col(f"`{c}`")
