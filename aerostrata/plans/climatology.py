@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostrata.functions.binning import BinAxis
-from aerostrata.operators.grid import (every_nth_x_bin, grid_matrix as to_matrix,
-                                       grid_stats, pooled_and_cells,
-                                       with_series_buoyancy)
+from aerostrata.operators.binned import temp_stats
+from aerostrata.operators.grid import (binned_groups, every_nth_x_bin,
+                                       grid_matrix as to_matrix, grid_stats,
+                                       pooled_and_cells, with_series_buoyancy)
 from aerostrata.plans.axes import (GRID_ALT_STEP, GRID_PRESSURE_BINS, LAT_10,
                                    LON_10, LS_10, LST_10)
 from aerostrata.sources.tables import distinct_samples, raw_samples, read_table
@@ -109,6 +110,40 @@ def climatology_grid_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
                         "temp_count", "y_mean", "alt_mean", "n2")
 
 
+def climatology_atlas(spark: SparkSession, data_dir: str, x_axes: dict[str, BinAxis] | None = None,
+                      alt_step: float = GRID_ALT_STEP, pressure_bins: int = GRID_PRESSURE_BINS,
+                      orbits: tuple[int, int] | None = None) -> DataFrame:
+    """Grids of every x axis by altitude and by pressure, over the whole mission.
+
+    ``x_axes`` maps columns to their bins (default: longitude, local solar time
+    and latitude, ten bins each); ``orbits`` limits the samples to a first and a
+    last orbit. All grids come from one scan and one aggregation: each sample is
+    counted once per pair of axes, before the shuffle.
+    """
+    x_axes = x_axes or {"lon": LON_10, "lst": LST_10, "lat": LAT_10}
+    raw = raw_samples(spark, data_dir)
+    if orbits:
+        raw = raw.where(F.col("orbit").between(*orbits))
+    y_axes = {"alt_temp": data_range_axis(raw, "alt_temp", alt_step),
+              "pressure": data_log_axis(raw, "pressure", pressure_bins)}
+    binned = distinct_samples(raw).where(F.col("temp").isNotNull())
+    for name, axis in (x_axes | y_axes).items():
+        binned = axis.assign(binned, name, f"{name}_bin")
+    pairs = F.explode(F.array(*(F.struct(
+        F.lit(x).alias("x_axis"), F.lit(y).alias("y_axis"), F.col(f"{x}_bin").alias("x_bin"),
+        F.col(f"{y}_bin").alias("y_bin"), F.col(y).alias("y")) for x in x_axes for y in y_axes)))
+    cells = binned_groups(
+        binned.select("temp", "alt_temp", pairs.alias("pair")).select("temp", "alt_temp", "pair.*"),
+        ["x_axis", "y_axis", "x_bin", "y_bin"],
+        [*temp_stats(), F.avg("y").alias("y_mean"), F.avg("alt_temp").alias("alt_mean")])
+    cells = with_series_buoyancy(cells, ["x_axis", "y_axis", "x_bin"], "y_bin", "temp_mean",
+                                 F.col("alt_mean") * F.lit(1000.0))
+    mids = {f"{k}_mid": F.coalesce(*(F.when(F.col(f"{k}_axis") == name, axis.mid(F.col(f"{k}_bin")))
+                                     for name, axis in axes.items()))
+            for k, axes in (("x", x_axes), ("y", y_axes))}
+    return cells.withColumns(mids).select("x_axis", "y_axis", *GRID_COLUMNS[:-1], "alt_mean", "n2")
+
+
 def ls_altitude_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season (solar longitude) by altitude climatology over all orbits.
 

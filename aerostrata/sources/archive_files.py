@@ -11,11 +11,15 @@ like a partial upload, so one bad file never fails a job.
 
 from __future__ import annotations
 
+import fnmatch
+import json
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.functions.names import archive_of, file_name
 from aerostrata.schema import PROFILE_ARRAYS, PROFILE_FILE_SCHEMA
 
 Decoder = Callable[[bytes], dict]
@@ -43,6 +47,16 @@ def scan_archive(spark: SparkSession, root: str, version: int | None = None,
                         "content")
 
 
+def select_files(files: DataFrame, version: int, revision: int | None = None,
+                 name_glob: str = "*") -> DataFrame:
+    """The rows of a file table that lie in an archive folder of this version (and
+    revision, if given) and whose file name matches ``name_glob``."""
+    archive = archive_of(F.col("path"))
+    chosen = (archive.startswith(f"v{version:02d}r") if revision is None
+              else archive == f"v{version:02d}r{revision:02d}")
+    return files.where(chosen & file_name(F.col("path")).rlike("^" + fnmatch.translate(name_glob)))
+
+
 def list_profile_files(spark: SparkSession, root: str, version: int | None = None,
                        revision: int | None = None, name_glob: str = "temp_*") -> DataFrame:
     """The matching files without their contents."""
@@ -80,6 +94,24 @@ def arrays_of(decoded: dict) -> dict:
     return out
 
 
+def decode_json(content: bytes) -> dict:
+    """Decoder for profile files that hold one JSON object in UTF-8, with the
+    location as ``location_info[0]``: altitude, lat, lon, lst and unixtime. A
+    null number becomes NaN; content that is no complete object is an error."""
+    number = lambda v: math.nan if v is None else v
+    numbers = lambda v: [number(x) for x in v] if isinstance(v, list) else number(v)
+    read = json.loads(content.decode("utf-8"))
+    if not isinstance(read, dict):
+        raise ValueError("not a JSON object")
+    out = {name: None if read.get(name) is None else [numbers(pair) for pair in read[name]]
+           for name in ("temp", "density")}
+    out["pressure"] = None if read.get("pressure") is None else numbers(read["pressure"])
+    if read.get("location_info"):
+        out["location"] = dict(zip(("alt", "lat", "lon", "lst", "unixtime"),
+                                   map(numbers, read["location_info"][0])))
+    return out
+
+
 def _decode_batches(decoder: Decoder):
     def run(batches):
         import pyarrow as pa
@@ -105,10 +137,12 @@ def decode_profile_files(scanned: DataFrame, decoder: Decoder) -> DataFrame:
     """Decode scanned files into the decoded-file table (one row per file).
 
     ``scanned`` comes from ``scan_archive``; contents are read and decoded by
-    the tasks and never pass through the driver. ``file_id`` is a hash of path
-    and modification time, stable across re-listings. The number of files per
+    the tasks and never pass through the driver. Files without a ``file_id`` get
+    a hash of path and modification time, stable across re-listings. The number of files per
     Arrow batch follows ``spark.sql.execution.arrow.maxRecordsPerBatch``.
     """
-    files = scanned.withColumn("file_id", F.xxhash64("path", "modified_at"))
+    files = scanned
+    if "file_id" not in scanned.columns:
+        files = scanned.withColumn("file_id", F.xxhash64("path", "modified_at"))
     return files.select("file_id", "path", "length", "modified_at", "content").mapInArrow(
         _decode_batches(decoder), PROFILE_FILE_SCHEMA)
