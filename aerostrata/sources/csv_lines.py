@@ -9,7 +9,7 @@ reason, rather than silently dropped or turned into NULLs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerostrata.functions.timeutil import parse_utc
@@ -112,15 +112,20 @@ def quarantined(classified: DataFrame) -> DataFrame:
 def read_csv_lines(spark: SparkSession, path: str, name_glob: str = "*.csv") -> DataFrame:
     """Exported CSV files as (file_name, line_no, line) rows for ``classify_lines``.
 
-    Each file is read as one text value and split into numbered lines inside
-    its task, so numbering is exact however Spark would split the file; an
-    export file is therefore bounded by the exporter's file size, not by the
-    table. A trailing newline does not add an empty last line.
+    Large files are read in blocks by several tasks. A line's number is its
+    place in its block plus the lines of the blocks before, so no task holds a
+    whole file. A trailing newline does not add an empty last line.
     """
-    files = (spark.read.option("pathGlobFilter", name_glob)
-             .option("recursiveFileLookup", "true").text(path, wholetext=True)
-             .select(F.substring_index(F.input_file_name(), "/", -1).alias("file_name"),
-                     F.regexp_replace("value", "\n$", "").alias("_body")))
-    lines = files.select("file_name", F.posexplode(F.split("_body", "\n", -1)).alias("_i", "line"))
-    return lines.select("file_name", (F.col("_i") + F.lit(1)).cast("int").alias("line_no"), "line")
-
+    lines = (spark.read.option("pathGlobFilter", name_glob)
+             .option("recursiveFileLookup", "true").text(path, lineSep="\n")
+             .select(F.col("_metadata.file_path").alias("_path"),
+                     # The name comes with spaces and such as %20; a plus is a plus.
+                     F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_at"), F.col("value").alias("line")))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = lines.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_path", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_path", "_block").orderBy("_at"))
+    return lines.withColumn("_place", place).join(before, ["_path", "_block"]).select(
+        "file_name", (F.col("_before") + F.col("_place")).cast("int").alias("line_no"), "line")

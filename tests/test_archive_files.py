@@ -96,3 +96,18 @@ def test_csv_files_round_trip_through_the_line_parser(spark, tmp_path):
     assert rows[2].orbit == 888 and rows[2].alt_den is None
     assert str(rows[2].datetime) == "2015-02-01 00:00:00.500000"
     assert rows[5].alt_temp == 101.0 and rows[5].temp is None and rows[5].density == 1e11
+
+
+def test_csv_lines_keep_their_numbers_across_blocks(spark, tmp_path):
+    from aerostrata.sources.csv_lines import read_csv_lines
+    wanted = {}
+    for name, count in (("a.csv", 3000), ("b c+d.csv", 1), ("d.csv", 700)):
+        own = ["" if k % 7 == 3 else f"line {k} of {name}" + "\r" * (k % 2) for k in range(count)]
+        (tmp_path / name).write_bytes(("\n".join(own) + "\n").encode())
+        wanted |= {(name, k + 1): line for k, line in enumerate(own)}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_csv_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == len(wanted) and {(r.file_name, r.line_no): r.line for r in rows} == wanted
