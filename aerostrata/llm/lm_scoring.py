@@ -1,119 +1,190 @@
 """Scoring documents by the difference of two language models' losses.
 
 A target model is counted over chosen documents and a background model over all
-of them. Both are models of bytes with up to three bytes of context, so they
-share one vocabulary. A text that the target model predicts better than the
-background does resembles the target: its loss difference per byte is negative.
-
-Counts live in tables of a fixed number of buckets, so a model has the same
-size for every corpus; longer contexts find their bucket by a hash.
+of them. Both are models of words, each predicted from the word before it, over
+one vocabulary: all words of all documents. A text that the target model predicts
+better than the background does resembles the target: its loss difference per
+word is negative. No text helps to predict itself: its own words are taken out
+of both models before it is scored.
+
+The counts grow with the corpus and never meet in one place. Documents are dealt
+into blocks of a bounded size. Each block counts its own words and pairs of words
+and sends every count to the part of the table that holds this pair's sum, so a
+pair is sent once a block however often it occurs. The sums return to the blocks
+that asked, in the order in which they were sent.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ORDERS = 4
-BITS = (8, 16, 20, 20)  # of the bucket number, by the number of bytes
-STARTS = np.cumsum([0, *(1 << b for b in BITS)])
-AT_ONCE = 1 << 20
-STRENGTH = 4.0  # how many observations the shorter context's estimate is worth
-
-
-def places(data: np.ndarray) -> list[np.ndarray]:
-    """The bucket of the last 1, 2, ... bytes at every place from the fourth on."""
-    data = data.astype(np.uint64)
-    out, value = [], np.zeros(len(data) - ORDERS + 1, np.uint64)
-    for k, bits in enumerate(BITS):
-        value = value | data[ORDERS - 1 - k:len(data) - k] << np.uint64(8 * k)
-        mixed = value if 8 * (k + 1) <= bits else (
-            value * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits))
-        out.append(mixed.astype(np.int64) + STARTS[k])
+from aerostrata.llm.storage import stored
+from aerostrata.llm.vocabulary import Remembered
+
+BLOCK_BYTES = 1 << 23
+STRENGTH = 256.0  # how many observations the estimate without the word before is worth
+# Letters of scripts that are written without spaces count as words.
+UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿"
+WORDS = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]|[^\w\s]")
+END = np.uint64(0)  # stands behind the last word of every text, and so before the first of the next
+
+_word_hash = Remembered(lambda word: xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace")),
+                        most=1 << 18)
+
+
+def sequences(texts: list[str | None]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the words of all texts, each text closed by END, and of every
+    word with the one before it; and how many of them each text has."""
+    found = []
+    for text in texts:
+        words = WORDS.findall(text or "")
+        own = np.full(len(words) + 1, END)
+        own[:-1] = np.fromiter(map(_word_hash.__getitem__, words), np.uint64, len(words))
+        found.append(own)
+    words = np.concatenate(found or [np.zeros(0, np.uint64)])
+    pairs = np.append(END, words)[:-1] * np.uint64(0x9E3779B97F4A7C15)
+    pairs = ((pairs ^ pairs >> np.uint64(29)) + words) * np.uint64(0xBF58476D1CE4E5B9)
+    return [words, pairs ^ pairs >> np.uint64(32)], np.array([len(own) for own in found], np.int64)
+
+
+def packed(counts: np.ndarray) -> bytes:
+    """Counts in as many bytes each as the largest one needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()
+
+
+def unpacked(column: pa.ChunkedArray, sizes: list[int]) -> np.ndarray:
+    """The counts of several packed arrays of the given sizes, one after another."""
+    return np.concatenate([np.zeros(0, np.int64), *(
+        np.frombuffer(data, f"u{len(data) // n}").astype(np.int64) for data, n in zip(column.to_pylist(), sizes))])
+
+
+def _documents(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents of a block and which of them are targets."""
+    docs, marks = rows.filter(pc.invert(rows["mark"])), rows.filter(rows["mark"])
+    return docs, pc.is_in(docs["id"], value_set=marks["id"].combine_chunks()).to_numpy()
+
+
+def count_sequences(rows: DataFrame, parts: int) -> DataFrame:
+    """For every block, order (0: words, 1: pairs) and part of the table: how often
+    the block's sequences occur in all documents (``n``) and in the targets
+    (``target``), sorted by hash; ``size`` is the number of these sequences.
+    ``distinct``, ``words`` and ``target_words`` add up to the size of the
+    vocabulary and of both models."""
+
+    def count(rows: pa.Table) -> pa.Table:
+        docs, chosen = _documents(rows)
+        orders, sizes = sequences(docs["text"].to_pylist())
+        inside, out = np.repeat(chosen, sizes), []
+        for order, own in enumerate(orders):
+            place, own = pd.factorize(own, sort=True)
+            n, target = np.bincount(place), np.bincount(place[inside], minlength=len(own))
+            part = (own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            used, starts = np.unique(part, return_index=True)
+            for k, a, b in zip(used.tolist(), starts, [*starts[1:], len(own)]):
+                out.append({"block": rows["block"][0].as_py(), "order": order, "part": k,
+                            "own": own[a:b].tobytes(), "n": packed(n[a:b]), "target": packed(target[a:b])})
+        return pa.Table.from_pylist(out, pa.schema(
+            [("block", pa.int64()), ("order", pa.int32()), ("part", pa.int64()),
+             ("own", pa.binary()), ("n", pa.binary()), ("target", pa.binary())]))
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        data = rows["own"].to_pylist()
+        place, own = pd.factorize(np.frombuffer(b"".join(data), np.uint64), sort=True)
+        sizes = [len(x) // 8 for x in data]
+        out = rows.select(["block", "order", "part"]).append_column("size", pa.array(sizes, pa.int64()))
+        sums = []
+        for name in ("n", "target"):
+            sums.append(np.bincount(place, unpacked(rows[name], sizes), len(own)).astype(np.int64))
+            out = out.append_column(name, pa.array(
+                [packed(sums[-1][at]) for at in np.split(place, np.cumsum(sizes)[:-1])], pa.binary()))
+        once = np.arange(len(rows)) == 0 if rows["order"][0].as_py() == 0 else np.zeros(len(rows), bool)
+        for name, value in (("distinct", len(own)), ("words", sums[0].sum()), ("target_words", sums[1].sum())):
+            out = out.append_column(name, pa.array(once * np.int64(value)))
+        return out
+
+    counts = rows.groupBy("block").applyInArrow(
+        count, "block long, order int, part long, own binary, n binary, target binary")
+    return counts.groupBy("order", "part").applyInArrow(
+        add_up, "block long, order int, part long, size long, n binary, target binary, "
+                "distinct long, words long, target_words long")
+
+
+def places(orders: list[np.ndarray], sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each order and every word: the place of its sequence among the distinct
+    ones, sorted by hash, and how often the word's own text has that sequence."""
+    text, out = np.repeat(np.arange(len(sizes)), sizes), []
+    for own in orders:
+        place, distinct = pd.factorize(own, sort=True)
+        at = pd.factorize(text * len(distinct) + place)[0]
+        out.append((place, np.bincount(at)[at]))
     return out
 
 
-def _blocks(texts: list[str]) -> Iterator[np.ndarray]:
-    """The bytes of several texts, each behind a start mark, in blocks that
-    overlap by the context."""
-    mark = b"\0" * ORDERS
-    data = np.frombuffer(b"".join(mark + t.encode("utf-8", "replace") for t in texts), np.uint8)
-    for k in range(0, len(data) - ORDERS, AT_ONCE):
-        yield data[k:k + AT_ONCE + ORDERS]
-
-
-def count_sequences(docs: DataFrame, target_col: str, text_col: str = "text") -> np.ndarray:
-    """Counts of every bucket (rows: all documents, scaled to the size of the
-    target, and target documents). Each task
-    adds up its own documents; the buckets' sums reach the driver."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, STARTS[-1]), np.int64)
-        for batch in batches:
-            for target, texts in batch.groupby("target")["text"]:
-                for block in _blocks(texts.tolist()):
-                    own = np.concatenate([at[block[ORDERS:] > 0] for at in places(block[1:])])
-                    found = np.bincount(own, minlength=STARTS[-1])
-                    counts[0] += found
-                    if target:
-                        counts[1] += found
-        used = np.flatnonzero(counts[0])
-        yield pd.DataFrame({"bucket": used, "n": counts[0, used], "target": counts[1, used]})
-
-    sums = (docs.where(F.col(text_col).isNotNull())
-            .select(F.col(text_col).alias("text"), F.col(target_col).alias("target"))
-            .mapInPandas(run, "bucket int, n long, target long")
-            .groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("target").alias("target")).toPandas())
-    counts = np.zeros((2, STARTS[-1]), np.float32)
-    counts[:, sums["bucket"]] = sums[["n", "target"]].to_numpy().T
-    seen = counts[:, :256].sum(1)
-    if seen[1]:  # as much text behind both models, so that both smooth alike
-        counts[0] *= seen[1] / seen[0]
-    return counts
-
-
-def losses(counts: np.ndarray, text: str) -> tuple[int, float, float]:
-    """Bytes, and the summed loss (nats) under the background and the target."""
-    size, total = 0, np.zeros(2)
-    for block in _blocks([text]):
-        now, before = places(block[1:]), places(block[:-1])
-        for k, own in enumerate(counts):
-            chance = np.full(len(now[0]), 1 / 256, np.float32)
-            context = own[:256].sum()
-            for order in range(ORDERS):
-                seen = np.minimum(own[now[order]], context)
-                chance = (seen + STRENGTH * chance) / (context + STRENGTH)
-                context = own[before[order]]
-            total[k] -= np.log(chance).sum(dtype=np.float64)
-        size += len(now[0])
-    return size, total[0], total[1]
+def losses(found: list[tuple[np.ndarray, np.ndarray]], sizes: np.ndarray, counts: list[np.ndarray],
+           inside: np.ndarray, total: int, scale: float, distinct: int) -> np.ndarray:
+    """The summed loss (nats) of every text under one model. ``counts`` has the
+    model's counts of the distinct sequences of each order, ``inside`` tells which
+    texts the model has counted, ``total`` how many words."""
+    taken = np.repeat(inside, sizes)
+    words, pairs = ((seen[place] - own * taken) * scale for (place, own), seen in zip(found, counts))
+    last = np.cumsum(sizes) - 1
+    before = np.append(0, words)[:-1]
+    before[last - sizes + 1] = words[last]  # END stands before the first word
+    chance = (words + 1) / (np.repeat(total - sizes * inside, sizes) * scale + distinct)
+    lost = -np.log((pairs + STRENGTH * chance) / (before + STRENGTH))
+    lost[last] = 0  # only words count
+    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), lost, len(sizes))
 
 
 def score_by_difference(docs: DataFrame, targets: DataFrame, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
-    """One row per document: id, ``n_tokens`` (bytes), both losses per token and
-    ``score``, target loss minus background loss (lower: more like the target).
+    """One row per document: id, ``n_tokens`` (words and punctuation marks), both
+    losses per token and ``score``, target loss minus background loss (lower: more
+    like the target).
 
     ``targets`` has the ids of the documents that the target model learns from.
-    Null and empty texts have no tokens and null losses; without any target the
-    target model gives every byte the same chance.
+    Null texts and texts without words have no tokens and null losses; without any
+    target the target model gives every word the same chance.
     """
-    marks = targets.select(F.col(id_col).alias("id")).distinct().withColumn("target", F.lit(True))
-    marked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        marks, "id", "left").select("text", F.coalesce("target", F.lit(False)).alias("target"))
-    shared = docs.sparkSession.sparkContext.broadcast(count_sequences(marked, "target"))
-
-    @F.pandas_udf("struct<n: long, background: double, target: double>")
-    def lost(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([losses(shared.value, t) for t in texts],
-                            columns=["n", "background", "target"])
-
-    per_token = lambda name: F.when(F.col("l.n") > 0, F.col(f"l.{name}") / F.col("l.n"))
-    return (docs.select(F.col(id_col), lost(F.coalesce(F.col(text_col), F.lit(""))).alias("l"))
-            .select(id_col, F.col("l.n").alias("n_tokens"), per_token("target").alias("target_loss"),
-                    per_token("background").alias("background_loss"))
+    kind = docs.schema[id_col].dataType
+    size = docs.select(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 64)).first()[0] or 0
+    blocks = size // BLOCK_BYTES + 1
+    # Targets meet their documents in the block that the id leads to; without an id, the text does.
+    block = lambda other: F.pmod(F.when(F.col("id").isNull(), F.xxhash64(other)).otherwise(F.xxhash64("id")),
+                                 F.lit(blocks)).alias("block")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).select(
+        block("text"), "id", "text", F.lit(False).alias("mark")).unionByName(
+        targets.select(F.col(id_col).cast(kind).alias("id")).where("id IS NOT NULL").distinct().select(
+            block("id"), "id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("mark")))
+    table = stored(count_sequences(rows, blocks), "word-counts")
+    distinct, *totals = (n or 0 for n in table.agg(*map(F.sum, ("distinct", "words", "target_words"))).first())
+    # As much text behind both models, so that both smooth alike.
+    scales = (totals[1] / totals[0] if totals[0] and totals[1] else 1.0, 1.0)
+
+    def score(rows: pa.Table, counts: pa.Table) -> pa.Table:
+        docs, chosen = _documents(rows)
+        orders, sizes = sequences(docs["text"].to_pylist())
+        found = places(orders, sizes)
+        counts = counts.sort_by([("order", "ascending"), ("part", "ascending")])
+        parts = [counts.filter(pc.equal(counts["order"], k)) for k in range(len(orders))]
+        out = [docs["id"], pa.array(sizes - 1)]
+        for name, inside, total, scale in zip(("n", "target"), (np.ones(len(docs), bool), chosen), totals, scales):
+            seen = [unpacked(own[name], own["size"].to_pylist()) for own in parts]
+            out.append(pa.array(losses(found, sizes, seen, inside, total, scale, distinct)))
+        return pa.table(out, names=["id", "n_tokens", "background", "target"])
+
+    sums = table.select("block", "order", "part", "size", "n", "target")
+    lost = rows.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
+        score, f"id {kind.simpleString()}, n_tokens long, background double, target double")
+    per_token = lambda name: F.when(F.col("n_tokens") > 0, F.col(name) / F.col("n_tokens"))
+    return (lost.select(F.col("id").alias(id_col), "n_tokens", per_token("target").alias("target_loss"),
+                        per_token("background").alias("background_loss"))
             .withColumn("score", F.col("target_loss") - F.col("background_loss")))

@@ -73,6 +73,28 @@ def test_texts_like_the_target_score_lower(spark, no_docs):
     assert lm_scoring.score_by_difference(no_docs, no_docs).count() == 0
 
 
+def test_scores_tell_phrasing_apart(spark):
+    """Texts of equal words, half of them in another order. All words begin and end
+    alike, so that letters across a space don't tell the order."""
+    words = [f"aba{w}aba" for w in "red blue green stone river cloud lamp chair table bread".split()]
+    one = [" ".join(words[(k + i) % 10] for i in range(40)) for k in range(10)]
+    other = [" ".join(words[(k - i) % 10] for i in range(40)) for k in range(10)]
+    frame = document_rows(spark, one + other)
+    rows = lm_scoring.score_by_difference(frame, frame.where("doc_id < 5").select("doc_id")).collect()
+    score = {r.doc_id: r.score for r in rows}
+    assert max(score[k] for k in range(10)) < min(score[k] for k in range(10, 20))
+    assert len(rows) == 20 and {r.n_tokens for r in rows} == {40}
+
+
+def test_scores_do_not_depend_on_the_blocks(docs, monkeypatch):
+    targets = docs.where("doc_id < 6").select("doc_id")
+    scores = lambda: sorted((r.doc_id, r.n_tokens, round(r.score or 0, 9)) for r in
+                            lm_scoring.score_by_difference(docs, targets).collect())
+    whole = scores()
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 3000)
+    assert scores() == whole and len(whole) == docs.count()
+
+
 def test_surrogates_keep_type_and_identity(spark, docs, no_docs, texts):
     made_up = ["Call +1 (976) 555-1170, or +1 976 555 1170.", "Mrs. Anna Smith met Mr. Smith",
                "joe.x@mail8.example.com and Joe.X@mail8.example.com", "card 4111 1111 1111 1111",
