@@ -20,7 +20,8 @@ from aerostrata.llm.storage import stored
 MALE = "Mr|Herr|Herrn|Monsieur|Señor|Sr|господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
 NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
-SECRET = r"(?:password|passwd|pwd|secret|token|api_key)\s{0,2}[=:]\s{0,2}[\"']?"
+SECRET_NAME = "(?i:password|passwd|pwd|secret|token|api[_-]?key)"
+SECRET = rf"{SECRET_NAME}[\"']?\s{{0,2}}[=:]\s{{0,2}}[\"']?"
 # What all entities have in common is asked first, so that most places in a text
 # are left after a look at one or two characters: an entity starts with a printable
 # ASCII character or a capital after a space, and within a word only with a digit.
@@ -38,7 +39,7 @@ ENTITY = START + "(?:%s)" % "|".join([
     rf"(?<= )(?=\p{{Lu}})(?<=\b(?:{MALE}|{FEMALE})\.? ){NAME}(?: {NAME}){{0,2}}",
 ])
 # Every entity has a digit or an at sign, or follows a title or a secret's name.
-HINT = rf"[0-9@]|\b(?:{MALE}|{FEMALE})\b|(?:password|passwd|pwd|secret|token|api_key)"
+HINT = rf"[0-9@]|\b(?:{MALE}|{FEMALE})\b|{SECRET_NAME}"
 
 GIVEN = {
     "given_m": "Adam Bruno Carl David Emil Felix Georg Henry Ivan Jonas Karl Louis Martin Noah Oscar Paul".split(),

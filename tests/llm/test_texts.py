@@ -117,6 +117,18 @@ def test_surrogates_keep_type_and_identity(spark, docs, no_docs, texts):
     assert surrogates.pseudonymise(no_docs, "key").count() == 0
 
 
+def test_secrets_are_found_behind_every_spelling_of_their_name(spark):
+    forms = ['TOKEN = "%s"', "DB_PASSWORD=%s", "Password: %s", "api-key: %s", "apikey=%s", "API_KEY = '%s'",
+             '{"password": "%s"}', "{'client_secret' : '%s'}", "pwd=%s"]
+    value = "abcdefghQRSTUV"  # made up; without digits, so that only the name gives it away
+    made_up = document_rows(spark, [form % value for form in forms])
+    rows = {r.doc_id: r for r in surrogates.pseudonymise(made_up, "key", count_col="found").collect()}
+    for k, form in enumerate(forms):
+        start, end = form.split("%s")
+        assert rows[k].found == 1 and value not in rows[k].text, form
+        assert rows[k].text.startswith(start) and rows[k].text.endswith(end)
+
+
 def test_entities_never_share_a_surrogate(spark):
     given = spark.range(300).selectExpr("'given_m' AS kind", "concat('name', id) AS entity")
     table = surrogates.distinct_surrogates(given, "key")
