@@ -2,7 +2,8 @@
 
 Each found entity becomes another of its own type: digits stay digits, letters
 keep their case, a valid card number stays valid, a name keeps the gender of
-the title before it and its script. The surrogate follows from the entity and a
+the title before it and its script. A name that follows a title once is replaced
+wherever the same text repeats it or a part of it. The surrogate follows from the entity and a
 secret key, so the same entity gets the same surrogate everywhere. Two entities
 that would share a surrogate are told apart by a check over all distinct
 entities, which moves all but one of them to their next surrogate.
@@ -19,13 +20,16 @@ from aerostrata.llm.storage import stored
 
 MALE = "Mr|Herr|Herrn|Monsieur|Señor|Sr|господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
-NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
+TITLE = rf"\b(?:{MALE}|{FEMALE})\b"
+# A hyphen or apostrophe belongs to a name if more than one letter follows: O'Brien, not Smith's.
+NAME = rf"(?!{TITLE})\p{{Lu}}(?:\p{{L}}|['’-](?=\p{{L}}{{2}}))++"
+TITLED = rf"{TITLE}\.? {NAME}(?: {NAME})*+"
 SECRET_NAME = "(?i:password|passwd|pwd|secret|token|api[_-]?key)"
 SECRET = rf"{SECRET_NAME}[\"']?\s{{0,2}}[=:]\s{{0,2}}[\"']?"
 # What all entities have in common is asked first, so that most places in a text
 # are left after a look at one or two characters: an entity starts with a printable
-# ASCII character or a capital after a space, and within a word only with a digit.
-START = r"(?:(?<![A-Za-z])|(?=\d))(?=[!-~]|(?<= )\p{Lu})"
+# ASCII character, and within a word only with a digit. Names are looked for apart.
+START = r"(?:(?<![A-Za-z])|(?=\d))(?=[!-~])"
 ENTITY = START + "(?:%s)" % "|".join([
     rf"(?<=[=:\s\"'])(?<=[=:]\s{{0,2}}[\"']?)(?<={SECRET})[A-Za-z0-9+/_.-]{{8,}}",
     r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
@@ -36,10 +40,9 @@ ENTITY = START + "(?:%s)" % "|".join([
     r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     r"(?<![\w(])(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}(?!\d)",
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    rf"(?<= )(?=\p{{Lu}})(?<=\b(?:{MALE}|{FEMALE})\.? ){NAME}(?: {NAME}){{0,2}}",
 ])
 # Every entity has a digit or an at sign, or follows a title or a secret's name.
-HINT = rf"[0-9@]|\b(?:{MALE}|{FEMALE})\b|{SECRET_NAME}"
+HINT = rf"[0-9@]|{TITLE}|{SECRET_NAME}"
 
 GIVEN = {
     "given_m": "Adam Bruno Carl David Emil Felix Georg Henry Ivan Jonas Karl Louis Martin Noah Oscar Paul".split(),
@@ -62,26 +65,47 @@ def _valid(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
-def _names(words: Column, title: Column) -> Column:
-    """The parts of a name: given names by the title's gender, then a surname."""
-    given = F.when(title.rlike(rf"\b(?:{FEMALE})\.? $"), "given_f").otherwise("given_m")
-    return F.transform(words, lambda w, k: F.struct(
-        F.concat(F.when(k == F.size(words) - 1, "surname").otherwise(given),
-                 F.when(w.rlike(r"\p{IsCyrillic}"), "_cyrillic").otherwise("")).alias("kind"),
-        F.lower(w).alias("entity"), w.alias("form")))
+def _names(text: Column) -> Column:
+    """The parts of all names that follow a title somewhere in the text: given
+    names by the title's gender, then a surname."""
 
+    def parts(titled: Column) -> Column:
+        given = F.when(titled.rlike(rf"^(?:{FEMALE})\b"), "given_f").otherwise("given_m")
+        words = F.split(F.regexp_replace(titled, rf"^{TITLE}\.? ", ""), " ")
+        return _with(words, lambda words: F.transform(words, lambda w, k: F.struct(
+            F.concat(F.when(k == F.size(words) - 1, "surname").otherwise(given),
+                     F.when(w.rlike(r"\p{IsCyrillic}"), "_cyrillic").otherwise("")).alias("kind"),
+            F.lower(w).alias("entity"), w.alias("form"))))
 
-def _parts(found: Column, before: Column) -> Column:
+    return F.array_distinct(F.flatten(F.transform(
+        F.regexp_extract_all(text, F.lit(TITLED), F.lit(0)), parts)))
+
+
+def _pattern(names: Column) -> Column:
+    """What to look for in a text: entities, and its own names wherever they stand,
+    also in capitals."""
+    words = F.transform(names, lambda n: n["form"])
+    known = F.array_join(F.array_distinct(F.concat(words, F.transform(words, F.upper))), "|")
+    one = F.concat(F.lit("(?:"), known, F.lit(r")(?![\p{L}\d_])"))
+    return F.when(F.size(names) > 0, F.concat(
+        F.lit(rf"{ENTITY}|(?<![\p{{L}}\d_])"), one, F.lit("(?: "), one, F.lit(")*+"))).otherwise(ENTITY)
+
+
+def _parts(found: Column, before: Column, names: Column) -> Column:
     """What an entity is made of: its kind, the entity in a form that does not
-    depend on its spelling, and the spelling. Only names have several parts."""
+    depend on its spelling, and the spelling. Only names have several parts; each is
+    of the kind that it has where the text first names it with a title."""
+    named = lambda word: F.struct(F.filter(names, lambda n: n["entity"] == F.lower(word))[0]["kind"].alias("kind"),
+                                  F.lower(word).alias("entity"), word.alias("form"))
     one = lambda kind, entity: F.array(F.struct(
         F.lit(kind).alias("kind"), entity.alias("entity"), found.alias("form")))
     digits = F.regexp_replace(found, r"\D", "")
     return (F.when(before.rlike(rf"{SECRET}$"), one("secret", found))
             .when(found.contains("@"), one("email", F.lower(found)))
             .when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$"), one("address", found))
-            .when(found.rlike(r"^[A-Z]+[A-Z0-9 ]*\d"), one("secret", F.regexp_replace(found, " ", "")))
-            .when(found.rlike(r"^\p{L}"), _names(F.split(found, " "), before))
+            .when(F.exists(names, lambda n: n["entity"] == F.lower(F.substring_index(found, " ", 1))),
+                  F.transform(F.split(found, " "), named))
+            .when(found.rlike("[A-Za-z]"), one("secret", F.regexp_replace(found, " ", "")))
             .when(F.length(digits) >= 13, one("card", digits))
             .otherwise(one("number", digits)))
 
@@ -136,15 +160,18 @@ def _spelled(made: Column, kind: Column, form: Column) -> Column:
         F.split(form, ""), start, step, lambda out: out["text"])).otherwise(made)
 
 
-def _gaps(text: Column) -> Column:
-    """What stands between the entities of a text; NULL if it has none for sure."""
-    return F.when(text.rlike(HINT), F.split(text, ENTITY, -1))
+def _taken_apart(text: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of what stands between the entities of a text and of the parts of every
+    entity, in order; both are NULL if the text has none for sure."""
 
+    def apart(names: Column) -> Column:
+        pattern = _pattern(names)
+        gaps = F.when(text.rlike(HINT), F.split(text, pattern, -1))
+        return _with(gaps, lambda gaps: _with(F.when(F.size(gaps) > 1, F.transform(
+            F.regexp_extract_all(text, pattern, F.lit(0)),
+            lambda e, k: _parts(e, F.get(gaps, k), names))), lambda found: use(gaps, found)))
 
-def _found(text: Column, gaps: Column) -> Column:
-    """The parts of every entity of a text, in order."""
-    return F.when(F.size(gaps) > 1, F.transform(
-        F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)), lambda e, k: _parts(e, F.get(gaps, k))))
+    return _with(_names(text), apart)
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -175,7 +202,7 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text",
     stay null, texts without entities stay equal, repeated rows stay repeated.
     """
     text = F.col(text_col)
-    every = _with(_gaps(text), lambda gaps: F.flatten(_found(text, gaps)))
+    every = _taken_apart(text, lambda gaps, found: F.flatten(found))
     entities = stored(docs.select(F.explode(every).alias("part"))
                       .select("part.kind", "part.entity").distinct(), "entities")
     moved = distinct_surrogates(entities, key).where("attempt > 0")
@@ -202,8 +229,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text",
             F.transform(gaps, lambda gap, k: F.concat(gap, F.coalesce(F.array_join(
                 F.transform(F.get(found, k), replaced), " "), F.lit("")))), "")).otherwise(text)
 
-    result = _with(_gaps(text), lambda gaps: _with(_found(text, gaps), lambda found: F.struct(
-        joined(gaps, found).alias("text"), F.greatest(F.size(found), F.lit(0)).cast("long").alias("n"))))
+    result = _taken_apart(text, lambda gaps, found: F.struct(
+        joined(gaps, found).alias("text"), F.greatest(F.size(found), F.lit(0)).cast("long").alias("n")))
     out = docs.withColumn("__replaced", result)
     counted = [F.col("__replaced.n").alias(count_col)] if count_col else []
     return out.select(*(F.coalesce(F.col("__replaced.text"), text).alias(c) if c == text_col else F.col(f"`{c}`")

@@ -117,6 +117,20 @@ def test_surrogates_keep_type_and_identity(spark, docs, no_docs, texts):
     assert surrogates.pseudonymise(no_docs, "key").count() == 0
 
 
+def test_names_are_replaced_whole_and_wherever_they_return(spark):
+    made_up = ["Mr. Juan Carlos García López", "Mrs. Anna Smith came. Smith said: ANNA SMITH's hat, not Smithson's",
+               "Mr. Jean O'Brien met Mrs. Bella Stone. O'Brien left", "Smith is free here, 1.2.3.4",
+               "Mr. " + " ".join(["Abel"] * 5000)]
+    rows = [r.text for r in surrogates.pseudonymise(document_rows(spark, made_up), "key").orderBy("doc_id").collect()]
+    assert re.fullmatch(r"Mr\. \S+ \S+ \S+ \S+", rows[0])
+    assert not set(rows[0].split()) & {"Juan", "Carlos", "García", "López"}
+    name = re.fullmatch(r"Mrs\. (\S+) (\S+) came\. (\S+) said: (\S+) (\S+)'s hat, not Smithson's", rows[1])
+    assert name[2] == name[3] == name[5] != "Smith" and name[1] == name[4] != "Anna"
+    name = re.fullmatch(r"Mr\. (\S+) (\S+) met Mrs\. (\S+) (\S+)\. (\S+) left", rows[2])
+    assert name[2] == name[5] != "O'Brien" and name[3] in surrogates.GIVEN["given_f"] and name[4] != "Stone"
+    assert rows[3].startswith("Smith is free here, ") and "Abel" not in rows[4]
+
+
 def test_secrets_are_found_behind_every_spelling_of_their_name(spark):
     forms = ['TOKEN = "%s"', "DB_PASSWORD=%s", "Password: %s", "api-key: %s", "apikey=%s", "API_KEY = '%s'",
              '{"password": "%s"}', "{'client_secret' : '%s'}", "pwd=%s"]
@@ -127,6 +141,8 @@ def test_secrets_are_found_behind_every_spelling_of_their_name(spark):
         start, end = form.split("%s")
         assert rows[k].found == 1 and value not in rows[k].text, form
         assert rows[k].text.startswith(start) and rows[k].text.endswith(end)
+    nested = surrogates.pseudonymise(document_rows(spark, ["token: password=12ab34cd"]), "key").first().text
+    assert "ab" not in nested.split("=")[1] or "cd" not in nested.split("=")[1]
 
 
 def test_entities_never_share_a_surrogate(spark):
