@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aerostrata.llm import (codec, exact_copies, language, lm_scoring, packing, quality_classifier,
-                            quality_rules, surrogates, near_copies, token_counts)
+from aerostrata.llm import (codec, conversation_trie, decontamination, exact_copies, language,
+                            lexical_search, lm_scoring, near_copies, packing, quality_classifier,
+                            quality_rules, surrogates, token_counts)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,3 +76,19 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = "co
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return near_copies.near_copies(_table(spark, data_dir, "documents"))
+
+
+def document_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark passages in every document, as counts and a digest of the items."""
+    found = decontamination.find_passages(_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                          _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "passages.n_words", "passages.n_hit", F.size("passages.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
+        (F.col("passages.n_hit") > 0).alias("contaminated"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search_documents(_table(spark, data_dir, "documents"),
+                                           _table(spark, data_dir, "benchmark"))
