@@ -24,7 +24,7 @@ from aerostrata.operators.robust import sigma_clip
 from aerostrata.operators.rolling import rolling_window_stats
 from aerostrata.plans.axes import ALT_1KM, ALT_2KM, ALT_3KM, ALT_5KM
 from aerostrata.session import work_dir
-from aerostrata.sources.sinks import write_stats_csv
+from aerostrata.sources.sinks import materialised, write_stats_csv
 from aerostrata.sources.tables import distinct_samples, raw_samples, read_table, samples
 
 STAT_COLUMNS = ["bin", "bin_mid", "alt_mean", "temp_mean", "temp_std", "temp_count"]
@@ -63,7 +63,8 @@ def direction_difference_profile(spark: SparkSession, data_dir: str) -> DataFram
 
 def bin_median_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median, count, least and greatest temperature per 2 km bin."""
-    binned = with_bin(samples(spark, data_dir), ALT_2KM).where(F.col("temp").isNotNull())
+    binned = materialised(with_bin(samples(spark, data_dir), ALT_2KM).where(
+        F.col("temp").isNotNull()).select("bin", "temp"), "binned-temperatures")
     stats = binned.groupBy("bin").agg(F.count("temp").alias("temp_count"),
                                       F.min("temp").alias("temp_min"),
                                       F.max("temp").alias("temp_max"))
@@ -83,29 +84,39 @@ def approx_bin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"))
 
 
-def summarise(buoy: DataFrame, axis: BinAxis = ALT_1KM, column: str = "alt_temp") -> DataFrame:
-    """Bin summary over samples carrying n2: means, exact medians, deviations,
-    count and unstable fraction per bin of ``column``."""
-    binned = with_bin(buoy, axis, column)
-    stats = binned.groupBy("bin").agg(
+def summarise(buoy: DataFrame, axes: dict[str, BinAxis]) -> DataFrame:
+    """Bin summaries over samples carrying n2: means, exact medians, deviations,
+    count and unstable fraction per bin of every column in ``axes`` (``binby``).
+
+    The samples are worked out once and written with their bins; a sample then
+    counts in one bin of every column."""
+    measures = ["alt_temp", "temp", "n2"]
+    bins = {f"bin{k}": axis.index(F.col(column)) for k, (column, axis) in enumerate(axes.items())}
+    samples = materialised(buoy.select(*measures, *(bin_.alias(name) for name, bin_ in bins.items()))
+                           .where(F.coalesce(*bins).isNotNull()), "binned-samples")
+    binned = samples.select(*measures, F.inline(F.array(*(
+        F.struct(F.lit(column).alias("binby"), F.col(name).alias("bin")) for column, name in zip(axes, bins)))))
+    binned = binned.where(F.col("bin").isNotNull())
+    keys = ["binby", "bin"]
+    stats = binned.groupBy(*keys).agg(
         F.count("temp").alias("count"),
         F.avg("alt_temp").alias("alt_mean"), F.stddev_samp("alt_temp").alias("alt_std"),
         F.avg("temp").alias("temp_mean"), F.stddev_samp("temp").alias("temp_std"),
         F.avg("n2").alias("n2_mean"), F.stddev_samp("n2").alias("n2_std"),
         F.count_if(F.col("n2") < 0).alias("_unstable"))
-    meds = exact_medians(binned, ["bin"], {"alt_med": "alt_temp", "temp_med": "temp",
-                                           "n2_med": "n2"})
-    out = with_mid(stats.join(meds, "bin", "left"), axis)
-    out = out.withColumn("frac_unstab", F.try_divide(F.col("_unstable").cast("double"),
-                                                     F.col("count").cast("double")))
-    return out.select("bin_mid", "count", "alt_mean", "alt_med", "alt_std", "temp_mean",
-                      "temp_med", "temp_std", "n2_mean", "n2_med", "n2_std", "frac_unstab")
+    meds = exact_medians(binned, keys, {"alt_med": "alt_temp", "temp_med": "temp", "n2_med": "n2"})
+    mid = F.coalesce(*(F.when(F.col("binby") == column, axis.mid(F.col("bin"))) for column, axis in axes.items()))
+    return stats.join(meds, keys, "left").select(
+        "binby", mid.alias("bin_mid"), "count", "alt_mean", "alt_med", "alt_std", "temp_mean",
+        "temp_med", "temp_std", "n2_mean", "n2_med", "n2_std",
+        F.try_divide(F.col("_unstable").cast("double"), F.col("count").cast("double")).alias("frac_unstab"))
 
 
 def bin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per 1 km bin over all profiles: statistics of altitude, temperature and
     N^2 (altitude-dependent gravity) with the unstable fraction."""
-    return summarise(with_buoyancy(samples(spark, data_dir), constant_g=False))
+    buoy = with_buoyancy(samples(spark, data_dir), constant_g=False)
+    return summarise(buoy, {"alt_temp": ALT_1KM}).drop("binby")
 
 
 def unstable_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +143,8 @@ def stability_profile(spark: SparkSession, data_dir: str, out_dir: str | None =
     first = (s.select("orbit").distinct().orderBy("orbit").limit(n_profiles))
     chosen = s.join(F.broadcast(first), "orbit", "left_semi")
     buoy = with_buoyancy(chosen, variable_g=False).withColumn("n2", F.col("n2_const"))
-    summary = summarise(buoy).where((F.col("count") > 10) & (F.col("bin_mid") < 180))
+    summary = summarise(buoy, {"alt_temp": ALT_1KM}).drop("binby").where(
+        (F.col("count") > 10) & (F.col("bin_mid") < 180))
     path = out_dir or work_dir(spark, "stability_profile")
     write_stats_csv(summary, path, "bin_mid")
     return spark.read.schema(summary.schema).option("header", True).csv(path)
