@@ -23,26 +23,43 @@ FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
 TITLE = rf"\b(?:{MALE}|{FEMALE})\b"
 # A hyphen or apostrophe belongs to a name if more than one letter follows: O'Brien, not Smith's.
 NAME = rf"(?!{TITLE})\p{{Lu}}(?:\p{{L}}|['’-](?=\p{{L}}{{2}}))++"
-TITLED = rf"{TITLE}\.? {NAME}(?: {NAME})*+"
+# Who is addressed by "Dear" with two words that are no name.
+ROLE = r"(?:Sirs?|Madam|Customer|Friends?|Colleagues?|Team|Hiring|Valued|Editor|Readers?|Members?|All)\b"
+BEFORE_NAME = rf"(?:{TITLE}\.? (?:\p{{Lu}}\. ?)*+|\bDear (?!{ROLE})(?={NAME} {NAME}))"
+TITLED = rf"{BEFORE_NAME}{NAME}(?: {NAME})*+"
 SECRET_NAME = "(?i:password|passwd|pwd|secret|token|api[_-]?key)"
 SECRET = rf"{SECRET_NAME}[\"']?\s{{0,2}}[=:]\s{{0,2}}[\"']?"
+HEX = "[0-9A-Fa-f]{1,4}"
+OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+VERSION = r"(?i:version|section|release|chapter|clause|part|v|§)"  # numbers with three dots follow it too
+IBAN = r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?"
 # What all entities have in common is asked first, so that most places in a text
-# are left after a look at one or two characters: an entity starts with a printable
-# ASCII character, and within a word only with a digit. Names are looked for apart.
-START = r"(?:(?<![A-Za-z])|(?=\d))(?=[!-~])"
+# are left after a look at one or two characters: within a word, an entity starts
+# only with a digit. Names are looked for apart.
+START = r"(?:(?<!\p{L})|(?=\d))(?=[!-~\p{L}])"
 ENTITY = START + "(?:%s)" % "|".join([
-    rf"(?<=[=:\s\"'])(?<=[=:]\s{{0,2}}[\"']?)(?<={SECRET})[A-Za-z0-9+/_.-]{{8,}}",
+    # Behind a secret's name: anything in quotes or right after "=", else what is no plain word.
+    rf"(?<=[=:\s\"'])(?<=[=:]\s{{0,2}}[\"']?)(?<={SECRET})(?:(?<=[=\"'])|(?=[A-Za-z+/_.-]*\d|[A-Za-z]*[a-z][A-Z]))"
+    r"(?![\w.]*\()[A-Za-z0-9+/_.-]{8,}",
+    r"(?<=PRIVATE KEY-----\s{1,4})[A-Za-z0-9+/=\s]{16,}+(?=-----END)",
+    r"(?<=\b(?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk-))(?=[\w-]*\d)[\w-]{16,}",
+    r"\beyJ[\w-]{8,}(?:\.[\w-]{8,}){2}",
     r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
-    r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\w-]+(?:\.[\w-]+)+",
-    r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
-    r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    r"(?<![\d+])\d(?:[ -]?\d){12,18}(?![\d])",
+    r"(?<![\p{L}\p{N}_.%+-])[\p{L}\p{N}_.%+-]{1,64}+@[\p{L}\p{N}_-]+(?:\.[\p{L}\p{N}_-]+)+",
+    rf"(?<![\w.])(?<!{VERSION}[ .]{{0,2}})(?:{OCTET}\.){{3}}{OCTET}(?!\d|\.\d)",
+    rf"(?<![\w:.])(?:(?:{HEX}:){{7}}{HEX}|(?=[A-Fa-f:]*\d)(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}})(?![\w:])",
+    rf"\b{IBAN}\b",
+    r"(?<![\d+.,-])(?:\d{4}(?<c>[ -]?)\d{4}\k<c>\d{4}\k<c>\d{4}|3\d{3}(?<d>[ -]?)\d{6}\k<d>\d{4,5}|4\d{12}|6\d{18})"
+    r"(?!\d|[ .,-]\d{1,3}(?!\d))",
     r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     r"(?<![\w(])(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-. ]\d{4}(?!\d)",
+    r"(?<![\w+.,:/-])(?<!\d )(?=(?:(?:\d ?){10,11}|(?:\d-?){10,11})(?![ -]?\d))"
+    r"0[1-9]\d{0,3}(?<p>[ -])\d{2,4}(?:\k<p>\d{2,4}){1,3}(?![\d:])",
     r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
 ])
 # Every entity has a digit or an at sign, or follows a title or a secret's name.
-HINT = rf"[0-9@]|{TITLE}|{SECRET_NAME}"
+HINT = rf"[0-9@]|{TITLE}|\bDear |{SECRET_NAME}"
+PLAIN = "plain"  # the kind of what looks like an entity but fails its checksum
 
 GIVEN = {
     "given_m": "Adam Bruno Carl David Emil Felix Georg Henry Ivan Jonas Karl Louis Martin Noah Oscar Paul".split(),
@@ -65,13 +82,21 @@ def _valid(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def _valid_account(number: Column) -> Column:
+    """The check of international account numbers: what is left of 97."""
+    digits = lambda left, c: F.when(c.rlike("[0-9]"), left * 10 + F.ascii(c) - 48).otherwise(
+        left * 100 + F.ascii(c) - 55) % 97
+    turned = F.concat(F.substring(number, 5, 40), F.substring(number, 1, 4))
+    return F.aggregate(F.split(turned, ""), F.lit(0), digits) == 1
+
+
 def _names(text: Column) -> Column:
     """The parts of all names that follow a title somewhere in the text: given
     names by the title's gender, then a surname."""
 
     def parts(titled: Column) -> Column:
-        given = F.when(titled.rlike(rf"^(?:{FEMALE})\b"), "given_f").otherwise("given_m")
-        words = F.split(F.regexp_replace(titled, rf"^{TITLE}\.? ", ""), " ")
+        given = F.when(titled.rlike(rf"^(?:{FEMALE})\b|^Dear \p{{L}}+a "), "given_f").otherwise("given_m")
+        words = F.split(F.regexp_replace(titled, rf"^{BEFORE_NAME}", ""), " ")
         return _with(words, lambda words: F.transform(words, lambda w, k: F.struct(
             F.concat(F.when(k == F.size(words) - 1, "surname").otherwise(given),
                      F.when(w.rlike(r"\p{IsCyrillic}"), "_cyrillic").otherwise("")).alias("kind"),
@@ -99,14 +124,16 @@ def _parts(found: Column, before: Column, names: Column) -> Column:
                                   F.lower(word).alias("entity"), word.alias("form"))
     one = lambda kind, entity: F.array(F.struct(
         F.lit(kind).alias("kind"), entity.alias("entity"), found.alias("form")))
-    digits = F.regexp_replace(found, r"\D", "")
+    digits, packed = F.regexp_replace(found, r"\D", ""), F.regexp_replace(found, " ", "")
     return (F.when(before.rlike(rf"{SECRET}$"), one("secret", found))
             .when(found.contains("@"), one("email", F.lower(found)))
             .when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$"), one("address", found))
             .when(F.exists(names, lambda n: n["entity"] == F.lower(F.substring_index(found, " ", 1))),
                   F.transform(F.split(found, " "), named))
-            .when(found.rlike("[A-Za-z]"), one("secret", F.regexp_replace(found, " ", "")))
-            .when(F.length(digits) >= 13, one("card", digits))
+            .when(found.rlike(rf"^(?:{IBAN})$") & ~_valid_account(packed), one(PLAIN, found))
+            .when(found.rlike("^[0-9A-Fa-f]*:"), one("secret", F.lower(found)))
+            .when(found.rlike("[A-Za-z]"), one("secret", packed))
+            .when(F.length(digits) >= 13, F.when(_valid(digits), one("card", digits)).otherwise(one(PLAIN, found)))
             .otherwise(one("number", digits)))
 
 
@@ -127,16 +154,16 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
 
     def made(drawn: Column) -> Column:
         more = F.floor(attempt / 3).cast("int")  # longer names once short ones run out
-        letters = F.when(entity.rlike("^[0-9a-f]+$"), 6).otherwise(26)
+        letters = F.when(entity.rlike("^[0-9a-f:]+$"), 6).otherwise(26)
         marks = F.array_join(F.transform(F.split(F.regexp_replace(entity, "@.*", ""), ""), lambda c, k: (
             F.when(c.rlike("[0-9]"), (F.get(drawn, k % 64) % 10).cast("string"))
-            .when(c.rlike("[a-z]"), F.chr(97 + F.get(drawn, k % 64) % letters))
-            .when(c.rlike("[A-Z]"), F.chr(65 + F.get(drawn, k % 64) % 26)).otherwise(c))), "")
+            .when(c.rlike(r"\p{Ll}"), F.chr(97 + F.get(drawn, k % 64) % letters))
+            .when(c.rlike(r"\p{Lu}"), F.chr(65 + F.get(drawn, k % 64) % 26)).otherwise(c))), "")
         out = F.when(kind == "email", F.concat(marks, F.lit("@"), F.array_join(F.transform(
             F.slice(drawn, 57, 8), lambda n: F.chr(97 + n % 26)), ""), F.lit(".example")))
         out = out.when(kind == "address", F.array_join(F.transform(
             F.slice(drawn, 1, 4), lambda n: (n % 254 + 1).cast("string")), "."))
-        out = out.when((kind == "card") & _valid(entity), _with(
+        out = out.when(kind == "card", _with(
             F.substring(marks, F.lit(1), F.length(marks) - 1), lambda start: F.filter(F.transform(
                 F.sequence(F.lit(0), F.lit(9)), lambda n: F.concat(start, n.cast("string"))),
                 _valid)[0]))
@@ -178,7 +205,14 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """For distinct (kind, entity): the attempt whose surrogate no other entity
     has and which is no entity of the table itself."""
     known = entities.select("kind", F.col("entity").alias("made")).withColumn("real", F.lit(True))
-    table = entities.withColumn("attempt", F.lit(0))
+    # Names start as long as it takes to have one for each, so that few are drawn twice.
+    many = F.log(F.count("*"))
+    longer = entities.groupBy("kind").agg(
+        F.when(F.col("kind").startswith("given"), F.floor(many / F.log(F.lit(12))))
+        .when(F.col("kind").startswith("surname"), F.greatest(F.floor(many / F.log(F.lit(14))) - 2, F.lit(0)))
+        .otherwise(0).alias("longer"))
+    table = entities.join(F.broadcast(longer), "kind").select(
+        "kind", "entity", (3 * F.col("longer")).cast("int").alias("attempt"))
     while True:
         table = stored(table.withColumn("made", surrogate(
             F.col("kind"), F.col("entity"), F.col("attempt"), key)), "surrogates")
@@ -199,10 +233,13 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text",
     """The documents with every entity replaced; all else stays as it is.
 
     ``count_col`` names a column for the number of replaced entities. Null texts
-    stay null, texts without entities stay equal, repeated rows stay repeated.
+    stay null, texts without entities stay equal, repeated rows stay repeated, and an
+    empty table gives no rows. Numbers that fail the checksum of a card or an account,
+    dates, versions and lists of numbers are no entities. Of a name behind a title,
+    initials stay.
     """
     text = F.col(text_col)
-    every = _taken_apart(text, lambda gaps, found: F.flatten(found))
+    every = _taken_apart(text, lambda gaps, found: F.filter(F.flatten(found), lambda p: p["kind"] != PLAIN))
     entities = stored(docs.select(F.explode(every).alias("part"))
                       .select("part.kind", "part.entity").distinct(), "entities")
     moved = distinct_surrogates(entities, key).where("attempt > 0")
@@ -222,15 +259,17 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text",
     def replaced(part: Column) -> Column:
         attempt = F.coalesce(F.try_element_at(
             F.col(later), F.concat_ws("\n", part["kind"], part["entity"])), F.lit(0))
-        return _spelled(surrogate(part["kind"], part["entity"], attempt, key), part["kind"], part["form"])
+        return F.when(part["kind"] == PLAIN, part["form"]).otherwise(
+            _spelled(surrogate(part["kind"], part["entity"], attempt, key), part["kind"], part["form"]))
 
     def joined(gaps: Column, found: Column) -> Column:
         return F.when(F.size(found) > 0, F.array_join(
             F.transform(gaps, lambda gap, k: F.concat(gap, F.coalesce(F.array_join(
                 F.transform(F.get(found, k), replaced), " "), F.lit("")))), "")).otherwise(text)
 
+    number = lambda found: F.coalesce(F.size(F.filter(found, lambda parts: parts[0]["kind"] != PLAIN)), F.lit(0))
     result = _taken_apart(text, lambda gaps, found: F.struct(
-        joined(gaps, found).alias("text"), F.greatest(F.size(found), F.lit(0)).cast("long").alias("n")))
+        joined(gaps, found).alias("text"), number(found).cast("long").alias("n")))
     out = docs.withColumn("__replaced", result)
     counted = [F.col("__replaced.n").alias(count_col)] if count_col else []
     return out.select(*(F.coalesce(F.col("__replaced.text"), text).alias(c) if c == text_col else F.col(f"`{c}`")
