@@ -2,9 +2,10 @@
 
 Each rule looks at one statistic of a text and votes good or bad, or abstains.
 How far a rule can be trusted is estimated from how the rules agree over the
-whole corpus, by expectation-maximisation with the true quality hidden. A text
-is kept by the probability that it is good given its votes, rather than only if
-every rule passes.
+whole corpus, by expectation-maximisation with the true quality hidden. Rules
+that agree more than the quality explains say the same thing twice, so they share
+their weight. A text is kept by the probability that it is good given its votes,
+rather than only if every rule passes.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from functools import reduce
+from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +23,11 @@ from aerostrata.llm.storage import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
+# Words of marks alone, marks repeated three times, and words in capitals.
+NO_LETTERS = r"(?<![^\x20\x09-\x0D])[^\p{L}\p{N}\x20\x09-\x0D]++(?![^\x20\x09-\x0D])"
+REPEATED_MARK = r"([^\p{L}\p{N}\s.])\1\1"
+CAPITALS = r"(?<!\p{L})\p{Lu}{2,}+(?!\p{L})"
+SENTENCE_END = r"[.!?:;…。！？][\s\p{Pe}\p{Pf}\"']*$"
 WINDOW = 5
 GOOD, BAD, ABSTAIN = 1, -1, 0
 
@@ -67,9 +75,13 @@ def text_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col(id_col),
         _with(F.filter(F.split(text, SPACE, -1), lambda w: w != ""), of_words).alias("w"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        _with(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
-        _with(lines, F.size).cast("long").alias("n_lines"),
-    ).select(id_col, "w.*", "n_symbols", "n_dup_lines", "n_lines")
+        *(F.regexp_count(text, F.lit(pattern)).cast("long").alias(name) for name, pattern in (
+            ("n_wordless", NO_LETTERS), ("n_repeated_marks", REPEATED_MARK), ("n_capitals", CAPITALS))),
+        _with(lines, lambda own: F.struct(
+            (F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
+            F.size(own).cast("long").alias("n_lines"),
+            F.size(F.filter(own, lambda line: line.rlike(SENTENCE_END))).cast("long").alias("n_ended"))).alias("l"),
+    ).select(id_col, "w.*", "n_symbols", "n_wordless", "n_repeated_marks", "n_capitals", "l.*")
 
 
 def _vote(good: Column, bad: Column) -> Column:
@@ -82,48 +94,81 @@ def votes() -> dict[str, Column]:
     length = col("word_chars") / words
     return {
         "symbols": _vote(50 * col("n_symbols") < words, 10 * col("n_symbols") > words),
-        "symbol_share": _vote(200 * col("n_symbols") < col("word_chars"),
-                              20 * col("n_symbols") > col("word_chars")),
+        "repeated_marks": _vote(col("n_repeated_marks") == 0, 20 * col("n_repeated_marks") > words),
+        "wordless": _vote(20 * col("n_wordless") < words, 5 * col("n_wordless") > words),
+        "capitals": _vote(20 * col("n_capitals") < words, 3 * col("n_capitals") > words),
+        "sentences": _vote(2 * col("n_ended") > col("n_lines"), 10 * col("n_ended") < col("n_lines")),
         "lines": _vote(col("n_dup_lines") == 0, 10 * col("n_dup_lines") > 3 * col("n_lines")),
-        "repeats": _vote(20 * col("n_repeat_words") < words, 5 * col("n_repeat_words") > words),
-        "word_length": _vote(length.between(3, 7), ~length.between(2, 15)),
-        "length": _vote(col("n_words") >= 50, col("n_words") < 10),
-        "variety": _vote(2 * col("distinct_words") > words, 10 * col("distinct_words") < 3 * words),
+        "repeats": _vote(20 * col("n_repeat_words") < words, 10 * col("n_repeat_words") > words),
+        "word_length": _vote(length.between(3.5, 6.5), ~length.between(3, 7)),
+        "length": _vote(col("n_words") >= 50, col("n_words") < 20),
+        "variety": _vote(5 * col("distinct_words") > 3 * words, 10 * col("distinct_words") < 3 * words),
     }
 
 
-def estimate(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 200,
-             close: float = 1e-9) -> tuple[float, list[dict[int, tuple[float, float]]]]:
-    """The share of good texts and, for every rule and vote, its probabilities
-    on good and on bad texts, from how often each pattern of votes occurs.
-
-    Starts from the belief that a rule seldom calls a good text bad but misses
-    more than half of the bad ones, since texts fail in different ways, and
-    keeps that belief as strongly as ten texts would support it."""
-    n_rules = len(patterns[0][0]) if patterns else 0
-    prior = {GOOD: (0.8, 0.5), BAD: (0.01, 0.4), ABSTAIN: (0.19, 0.1)}
-    share, table = 0.7, [dict(prior) for _ in range(n_rules)]
-    for _ in range(rounds):
-        good = [posterior(pattern, share, table) for pattern, _ in patterns]
-        total = sum(n for _, n in patterns)
-        new = (7 + sum(g * n for g, (_, n) in zip(good, patterns))) / (10 + total)
-        for k in range(n_rules):
-            seen = {vote: [10 * prior[vote][0], 10 * prior[vote][1]] for vote in prior}
-            for g, (pattern, n) in zip(good, patterns):
-                seen[pattern[k]][0] += g * n
-                seen[pattern[k]][1] += (1 - g) * n
-            sums = [sum(pair[side] for pair in seen.values()) for side in (0, 1)]
-            table[k] = {vote: (a / sums[0], b / sums[1]) for vote, (a, b) in seen.items()}
-        share, moved = new, abs(new - share)
-        if moved < close:
-            break
-    return share, table
-
-
-def posterior(pattern: tuple[int, ...], share: float, table: list[dict]) -> float:
-    odds = math.log(share / (1 - share)) + sum(
-        math.log(own[vote][0] / own[vote][1]) for vote, own in zip(pattern, table))
-    return 1 / (1 + math.exp(-max(min(odds, 500), -500)))
+class LabelModel:
+    """What votes say about the hidden quality: ``share`` of good texts, ``chance`` of
+    every vote of a rule on bad and on good texts, and the ``weight`` of a rule."""
+
+    VOTES = (BAD, ABSTAIN, GOOD)
+    # A rule seldom calls a good text bad but misses more than half of the bad ones,
+    # since texts fail in different ways. Held as strongly as ten texts would support it.
+    BELIEF = np.array([[0.4, 0.1, 0.5], [0.01, 0.19, 0.8]])
+    STRENGTH = 10
+
+    def __init__(self, n_rules: int):
+        self.share = 0.7
+        self.chance = np.repeat(self.BELIEF[:, None], n_rules, axis=1)
+        self.weight = np.ones(n_rules)
+
+    def evidence(self) -> np.ndarray:
+        """What each vote of each rule adds to the log odds of a good text."""
+        return self.weight[:, None] * np.log(self.chance[1] / self.chance[0])
+
+    def good(self, patterns: np.ndarray) -> np.ndarray:
+        """The probability that texts with these votes are good."""
+        rules = np.arange(patterns.shape[1])
+        odds = math.log(self.share / (1 - self.share)) + self.evidence()[rules, patterns + 1].sum(1)
+        return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+
+    def _shared_weights(self, patterns: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """One over the number of rules that say the same: the sum of a rule's
+        correlations with all rules among texts of equal quality."""
+        good = self.good(patterns)
+        together = 0
+        for part in (good * texts, (1 - good) * texts):
+            centred = patterns - part @ patterns / max(part.sum(), 1e-9)
+            together = together + (centred * part[:, None]).T @ centred
+        spread = np.sqrt(np.diag(together)) + 1e-9
+        alike = np.clip(together / np.outer(spread, spread), 0, 1)
+        np.fill_diagonal(alike, 1)
+        return 1 / alike.sum(1)
+
+    def _settle(self, patterns: np.ndarray, texts: np.ndarray, close: float = 1e-9) -> None:
+        """Every round makes the votes likelier under the model, by less each time; it
+        ends when no probability moves by more than ``close``."""
+        one_hot = patterns[:, :, None] + 1 == np.arange(3)
+        good, moved = self.good(patterns), 1.0
+        while moved > close:
+            for side, part in enumerate(((1 - good) * texts, good * texts)):
+                seen = np.einsum("p,prv->rv", part, one_hot) + self.STRENGTH * self.BELIEF[side]
+                self.chance[side] = seen / seen.sum(1, keepdims=True)
+            self.share = (0.7 * self.STRENGTH + good @ texts) / (self.STRENGTH + texts.sum())
+            before, good = good, self.good(patterns)
+            moved = abs(good - before).max(initial=0)
+
+    def fit(self, patterns: np.ndarray, texts: np.ndarray, close: float = 0.01) -> LabelModel:
+        """Learn from every pattern of votes and the number of texts that have it.
+
+        What the rules still have in common once the qualities are estimated sets their
+        weights, with which these are estimated again. The weights are a mean over all
+        rounds, so each round moves them less and they settle."""
+        for done in count(1):
+            self._settle(patterns, texts)
+            step = (self._shared_weights(patterns, texts) - self.weight) / done
+            self.weight = self.weight + step
+            if abs(step).max(initial=0) < close:
+                return self
 
 
 def judge(docs: DataFrame, threshold: float = 0.5, id_col: str = "doc_id",
@@ -141,11 +186,12 @@ def judge(docs: DataFrame, threshold: float = 0.5, id_col: str = "doc_id",
     stats = stored(text_statistics(docs, id_col, text_col), "text-statistics")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     counted = stats.where(~failed).groupBy(*(v.alias(k) for k, v in own.items())).count().collect()
-    share, table = estimate([(tuple(row[k] for k in own), row["count"]) for row in counted])
+    patterns = np.array([[row[k] for k in own] for row in counted], np.int64).reshape(len(counted), len(own))
+    model = LabelModel(len(own)).fit(patterns, np.array([row["count"] for row in counted], np.float64))
     odds = reduce(lambda a, b: a + b, [
-        reduce(lambda rest, vote: F.when(column == vote, math.log(known[vote][0] / known[vote][1])).otherwise(rest),
-               (GOOD, BAD), F.lit(math.log(known[ABSTAIN][0] / known[ABSTAIN][1])))
-        for column, known in zip(own.values(), table)], F.lit(math.log(share / (1 - share))))
+        F.when(vote == BAD, float(bad)).when(vote == GOOD, float(good)).otherwise(float(none))
+        for vote, (bad, none, good) in zip(own.values(), model.evidence())],
+        F.lit(math.log(model.share / (1 - model.share))))
     return stats.select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (1 / (1 + F.exp(-odds))).alias("p_good")).select(

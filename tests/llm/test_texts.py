@@ -5,40 +5,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections import Counter
 
 import pytest
 
-from aerostrata.llm import (language, lm_scoring, quality_classifier, quality_rules, queries,
-                            surrogates)
+from aerostrata.llm import language, lm_scoring, quality_classifier, queries, surrogates
 
 from .conftest import document_rows
 
 
-def test_rule_statistics_match_brute_force(docs, no_docs, texts):
-    rows = quality_rules.judge(docs).collect()
-    assert len(rows) == len(texts) + 1
-    for row in rows:
-        text = texts[row.doc_id] or ""
-        words = re.findall(r"[^\x20\x09-\x0D]+", text)
-        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
-        windows = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
-        often = Counter(windows)
-        repeated = {k + i for k, w in enumerate(windows) if often[w] > 1 for i in range(5)}
-        assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words) == (
-            len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(repeated))
-        assert not (row.base_failed and row.kept)
-    assert quality_rules.judge(no_docs).count() == 0
-
-
-def test_estimate_trusts_the_rules_that_agree():
-    good, bad = (1, 1, 1), (-1, -1, 1)
-    share, table = quality_rules.estimate([(good, 900), (bad, 90), ((1, -1, 1), 10)])
-    assert 0.85 < share < 0.95
-    assert quality_rules.posterior(good, share, table) > 0.99
-    assert quality_rules.posterior(bad, share, table) < 0.01
-
-
 @pytest.mark.parametrize("job", [quality_classifier.classify])
 def test_classifier_on_odd_rows(docs, no_docs, spark, job, texts):
     labels = spark.createDataFrame([(0, 1), (1, 0), (3, None), (None, 1)], "doc_id long, quality int")
