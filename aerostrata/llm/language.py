@@ -8,7 +8,7 @@ own most frequent sequences are out of place there; the nearest language wins.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from aerostrata.llm.quality_classifier import held_out
 
 UNDETERMINED = "und"
+PIECE = 1 << 20  # characters counted at once
 
 
 @lru_cache(maxsize=1)
@@ -40,8 +41,30 @@ def sequences(text: str) -> np.ndarray:
     return np.concatenate([codes[codes > 0], two[two > 0], three])
 
 
-def counted(text: str) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(sequences(text), return_counts=True)
+def _pieces(texts: Iterable[str]) -> Iterator[str]:
+    """The texts in order, joined or cut to about ``PIECE`` characters."""
+    joined, size = [], 0
+    for text in texts:
+        for start in range(0, len(text), PIECE):
+            joined.append(text[start:start + PIECE])
+            size += len(joined[-1]) + 1
+            if size >= PIECE:
+                yield "\n".join(joined)
+                joined, size = [], 0
+    if joined:
+        yield "\n".join(joined)
+
+
+def counted(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """All sequences of the texts and how often each occurs."""
+    grams, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for piece in _pieces(texts):
+        more, often = np.unique(sequences(piece), return_counts=True)
+        if grams.size:
+            more, place = np.unique(np.concatenate([grams, more]), return_inverse=True)
+            often = np.bincount(place, np.concatenate([n, often])).astype(np.int64)
+        grams, n = more, often
+    return grams, n
 
 
 def profiles(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
@@ -52,7 +75,7 @@ def profiles(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_co
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, texts in batch.groupby("lang")["text"]:
-                grams, n = counted("\n".join(texts))
+                grams, n = counted(texts)
                 yield pd.DataFrame({"lang": lang, "gram": grams, "n": n})
 
     counts = (docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & ~held_out(id_col))
@@ -78,7 +101,7 @@ class Nearest:
             self.ranks[np.searchsorted(self.grams, known[lang]), k] = np.arange(len(known[lang]))
 
     def __call__(self, text: str | None) -> tuple[str, float]:
-        grams, n = counted(text or "")
+        grams, n = counted([text or ""])
         if not len(grams) or not self.langs:
             return UNDETERMINED, 0.0
         top = grams[np.argsort(-n, kind="stable")[:self.length]]

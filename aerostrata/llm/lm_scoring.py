@@ -9,9 +9,11 @@ of both models before it is scored.
 
 The counts grow with the corpus and never meet in one place. Documents are dealt
 into blocks of a bounded size. Each block counts its own words and pairs of words
-and sends every count to the part of the table that holds this pair's sum, so a
-pair is sent once a block however often it occurs. The sums return to the blocks
-that asked, in the order in which they were sent.
+and sends every count towards the part of the table that holds this pair's sum, so
+a pair is sent once a block however often it occurs. On the way, the counts of
+neighbouring blocks are merged: no block or stop sends more than ``FAN_OUT`` rows,
+so their number grows with the corpus and not with its square. The sums return to
+the blocks that asked the same way, in the order in which they were sent.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from aerostrata.llm.storage import stored
 from aerostrata.llm.vocabulary import Remembered
 
 BLOCK_BYTES = 1 << 23
+FAN_OUT = 64  # blocks that are merged at a stop, and parts that it sends to
 STRENGTH = 256.0  # how many observations the estimate without the word before is worth
 # Letters of scripts that are written without spaces count as words.
 UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿"
@@ -72,12 +75,84 @@ def _documents(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return docs, pc.is_in(docs["id"], value_set=marks["id"].combine_chunks()).to_numpy()
 
 
-def count_sequences(rows: DataFrame, parts: int) -> DataFrame:
-    """For every block, order (0: words, 1: pairs) and part of the table: how often
-    the block's sequences occur in all documents (``n``) and in the targets
-    (``target``), sorted by hash; ``size`` is the number of these sequences.
-    ``distinct``, ``words`` and ``target_words`` add up to the size of the
-    vocabulary and of both models."""
+_SENT = pa.schema([("sender", pa.int64()), ("order", pa.int32()), ("part", pa.int64()),
+                   ("own", pa.binary()), ("n", pa.binary()), ("target", pa.binary())])
+_SENT_SQL = "sender long, order int, part long, own binary, n binary, target binary"
+_SUMS_SQL = "sender long, order int, part long, size long, n binary, target binary"
+
+
+def _sent(sender: int, order: int, parts: int, own: np.ndarray, n: np.ndarray,
+          target: np.ndarray) -> list[dict]:
+    """A row for every one of ``parts`` equal parts of all hashes that has some."""
+    parts = np.uint64(parts)
+    within = (own >> np.uint64(32)) * parts >> np.uint64(32)
+    used, starts = np.unique(within, return_index=True)
+    return [{"sender": sender, "order": order, "part": k, "own": own[a:b].tobytes(), "n": packed(n[a:b]),
+             "target": packed(target[a:b])} for k, a, b in zip(used.tolist(), starts, [*starts[1:], len(own)])]
+
+
+def _merged(rows: pa.Table) -> tuple[list[int], np.ndarray, np.ndarray, list[np.ndarray]]:
+    """What several senders sent to one part: how much each, the place of everything
+    sent among the distinct sequences, these, and their summed counts."""
+    data = rows["own"].to_pylist()
+    sizes = [len(x) // 8 for x in data]
+    place, own = pd.factorize(np.frombuffer(b"".join(data), np.uint64), sort=True)
+    return sizes, place, own, [np.bincount(place, unpacked(rows[name], sizes), len(own)).astype(np.int64)
+                               for name in ("n", "target")]
+
+
+def _answered(rows: pa.Table, sizes: list[int], place: np.ndarray, sums: list[np.ndarray]) -> pa.Table:
+    """The sums for everything sent, each in the place of its own count."""
+    out = rows.select(["sender", "order", "part"]).append_column("size", pa.array(sizes, pa.int64()))
+    for name, values in zip(("n", "target"), sums):
+        out = out.append_column(name, pa.array(
+            [packed(values[at]) for at in np.split(place, np.cumsum(sizes)[:-1])], pa.binary()))
+    return out
+
+
+def _summed(sent: DataFrame, senders: int, depth: int, fan_out: int) -> tuple[DataFrame, list[int]]:
+    """The sums over all senders for every row of ``sent``, and what ``count_sequences``
+    returns beside them."""
+    if senders <= fan_out:
+        def add_up(rows: pa.Table) -> pa.Table:
+            sizes, place, own, sums = _merged(rows)
+            out = _answered(rows, sizes, place, sums)
+            once = np.arange(len(rows)) == 0 if rows["order"][0].as_py() == 0 else np.zeros(len(rows), bool)
+            for name, value in (("distinct", len(own)), ("words", sums[0].sum()), ("target_words", sums[1].sum())):
+                out = out.append_column(name, pa.array(once * np.int64(value)))
+            return out
+
+        table = stored(sent.groupBy("order", "part").applyInArrow(
+            add_up, f"{_SUMS_SQL}, distinct long, words long, target_words long"), "word-counts")
+        size = table.agg(*map(F.sum, ("distinct", "words", "target_words"))).first()
+        return table.drop("distinct", "words", "target_words"), [n or 0 for n in size]
+
+    stop = F.floor(F.col("sender") / fan_out).alias("stop")
+
+    def merge(rows: pa.Table) -> pa.Table:
+        _, _, own, sums = _merged(rows)
+        return pa.Table.from_pylist(_sent(rows["sender"][0].as_py() // fan_out, rows["order"][0].as_py(),
+                                          fan_out ** (depth + 1), own, *sums), _SENT)
+
+    def give_back(rows: pa.Table, sums: pa.Table) -> pa.Table:
+        sizes, place, _, _ = _merged(rows)
+        sums = sums.sort_by("part")
+        return _answered(rows, sizes, place, [unpacked(sums[name], sums["size"].to_pylist())
+                                              for name in ("n", "target")])
+
+    onward = stored(sent.groupBy(stop, "order", "part").applyInArrow(merge, _SENT_SQL), "merged-counts")
+    sums, size = _summed(onward, -(-senders // fan_out), depth + 1, fan_out)
+    came_from = F.floor(F.col("part") / fan_out).alias("came_from")
+    return sent.groupBy(stop, "order", "part").cogroup(
+        sums.groupBy("sender", "order", came_from)).applyInArrow(give_back, _SUMS_SQL), size
+
+
+def count_sequences(rows: DataFrame, blocks: int, fan_out: int | None = None) -> tuple[DataFrame, list[int]]:
+    """For every block (``sender``), order (0: words, 1: pairs) and part of all
+    sequences: how often the block's own ones occur in all documents (``n``) and in the
+    targets (``target``), sorted by hash; ``size`` is their number. Beside it, the size
+    of the vocabulary and the words of all documents and of the targets."""
+    fan_out = fan_out or FAN_OUT
 
     def count(rows: pa.Table) -> pa.Table:
         docs, chosen = _documents(rows)
@@ -85,36 +160,12 @@ def count_sequences(rows: DataFrame, parts: int) -> DataFrame:
         inside, out = np.repeat(chosen, sizes), []
         for order, own in enumerate(orders):
             place, own = pd.factorize(own, sort=True)
-            n, target = np.bincount(place), np.bincount(place[inside], minlength=len(own))
-            part = (own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-            used, starts = np.unique(part, return_index=True)
-            for k, a, b in zip(used.tolist(), starts, [*starts[1:], len(own)]):
-                out.append({"block": rows["block"][0].as_py(), "order": order, "part": k,
-                            "own": own[a:b].tobytes(), "n": packed(n[a:b]), "target": packed(target[a:b])})
-        return pa.Table.from_pylist(out, pa.schema(
-            [("block", pa.int64()), ("order", pa.int32()), ("part", pa.int64()),
-             ("own", pa.binary()), ("n", pa.binary()), ("target", pa.binary())]))
-
-    def add_up(rows: pa.Table) -> pa.Table:
-        data = rows["own"].to_pylist()
-        place, own = pd.factorize(np.frombuffer(b"".join(data), np.uint64), sort=True)
-        sizes = [len(x) // 8 for x in data]
-        out = rows.select(["block", "order", "part"]).append_column("size", pa.array(sizes, pa.int64()))
-        sums = []
-        for name in ("n", "target"):
-            sums.append(np.bincount(place, unpacked(rows[name], sizes), len(own)).astype(np.int64))
-            out = out.append_column(name, pa.array(
-                [packed(sums[-1][at]) for at in np.split(place, np.cumsum(sizes)[:-1])], pa.binary()))
-        once = np.arange(len(rows)) == 0 if rows["order"][0].as_py() == 0 else np.zeros(len(rows), bool)
-        for name, value in (("distinct", len(own)), ("words", sums[0].sum()), ("target_words", sums[1].sum())):
-            out = out.append_column(name, pa.array(once * np.int64(value)))
-        return out
-
-    counts = rows.groupBy("block").applyInArrow(
-        count, "block long, order int, part long, own binary, n binary, target binary")
-    return counts.groupBy("order", "part").applyInArrow(
-        add_up, "block long, order int, part long, size long, n binary, target binary, "
-                "distinct long, words long, target_words long")
+            out += _sent(rows["block"][0].as_py(), order, min(fan_out, blocks), own, np.bincount(place),
+                         np.bincount(place[inside], minlength=len(own)))
+        return pa.Table.from_pylist(out, _SENT)
+
+    sent = rows.groupBy("block").applyInArrow(count, _SENT_SQL)
+    return _summed(stored(sent, "block-counts") if blocks > fan_out else sent, blocks, 1, fan_out)
 
 
 def places(orders: list[np.ndarray], sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -152,7 +203,8 @@ def score_by_difference(docs: DataFrame, targets: DataFrame, id_col: str = "doc_
 
     ``targets`` has the ids of the documents that the target model learns from.
     Null texts and texts without words have no tokens and null losses; without any
-    target the target model gives every word the same chance.
+    target the target model gives every word the same chance. Repeated rows are
+    documents of their own; an empty table gives no rows.
     """
     kind = docs.schema[id_col].dataType
     size = docs.select(F.sum(F.coalesce(F.octet_length(text_col), F.lit(0)) + 64)).first()[0] or 0
@@ -164,8 +216,7 @@ def score_by_difference(docs: DataFrame, targets: DataFrame, id_col: str = "doc_
         block("text"), "id", "text", F.lit(False).alias("mark")).unionByName(
         targets.select(F.col(id_col).cast(kind).alias("id")).where("id IS NOT NULL").distinct().select(
             block("id"), "id", F.lit(None).cast("string").alias("text"), F.lit(True).alias("mark")))
-    table = stored(count_sequences(rows, blocks), "word-counts")
-    distinct, *totals = (n or 0 for n in table.agg(*map(F.sum, ("distinct", "words", "target_words"))).first())
+    table, (distinct, *totals) = count_sequences(rows, blocks)
     # As much text behind both models, so that both smooth alike.
     scales = (totals[1] / totals[0] if totals[0] and totals[1] else 1.0, 1.0)
 
@@ -181,8 +232,7 @@ def score_by_difference(docs: DataFrame, targets: DataFrame, id_col: str = "doc_
             out.append(pa.array(losses(found, sizes, seen, inside, total, scale, distinct)))
         return pa.table(out, names=["id", "n_tokens", "background", "target"])
 
-    sums = table.select("block", "order", "part", "size", "n", "target")
-    lost = rows.groupBy("block").cogroup(sums.groupBy("block")).applyInArrow(
+    lost = rows.groupBy("block").cogroup(table.groupBy("sender")).applyInArrow(
         score, f"id {kind.simpleString()}, n_tokens long, background double, target double")
     per_token = lambda name: F.when(F.col("n_tokens") > 0, F.col(name) / F.col("n_tokens"))
     return (lost.select(F.col("id").alias(id_col), "n_tokens", per_token("target").alias("target_loss"),

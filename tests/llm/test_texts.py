@@ -3,10 +3,13 @@ texts are made up for the tests."""
 
 from __future__ import annotations
 
+import math
 import os
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerostrata.llm import language, lm_scoring, quality_classifier, queries, surrogates
 
@@ -66,7 +69,57 @@ def test_scores_do_not_depend_on_the_blocks(docs, monkeypatch):
                             lm_scoring.score_by_difference(docs, targets).collect())
     whole = scores()
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 3000)
-    assert scores() == whole and len(whole) == docs.count()
+    for fan_out in (64, 3):
+        monkeypatch.setattr(lm_scoring, "FAN_OUT", fan_out)
+        assert scores() == whole and len(whole) == docs.count()
+
+
+def test_scores_are_those_of_word_pair_models(spark):
+    """Against both models counted in dictionaries, without the text to be scored."""
+    texts = ["the cat sat on the mat", "the dog sat on the cat", "a b a b a", "dog dog", "the end", "", "the cat sat"]
+    targets, end = {0, 2, 4}, ""
+    marked = [[end, *text.split(), end] for text in texts]
+    vocabulary = len({word for own in marked for word in own})
+    size = lambda chosen: sum(len(marked[k]) - 1 for k in chosen)
+    everyone = set(range(len(texts)))
+
+    def loss(k, chosen, scale):
+        words, pairs = Counter(), Counter()
+        for other in chosen - {k}:
+            words.update(marked[other][1:])
+            pairs.update(zip(marked[other], marked[other][1:]))
+        out = 0
+        for before, word in zip(marked[k], marked[k][1:-1]):
+            chance = (words[word] * scale + 1) / (words.total() * scale + vocabulary)
+            out -= math.log((pairs[before, word] * scale + lm_scoring.STRENGTH * chance)
+                            / (words[before] * scale + lm_scoring.STRENGTH))
+        return out / (len(marked[k]) - 2)
+
+    frame = document_rows(spark, texts)
+    rows = lm_scoring.score_by_difference(frame, frame.where(F.col("doc_id").isin(list(targets)))).collect()
+    for row in rows:
+        if texts[row.doc_id]:
+            assert row.target_loss == pytest.approx(loss(row.doc_id, targets, 1))
+            assert row.background_loss == pytest.approx(loss(row.doc_id, everyone, size(targets) / size(everyone)))
+
+
+def test_rows_sent_grow_with_the_blocks(spark):
+    """Twice the blocks send about twice the rows, not four times."""
+    text = F.expr("concat_ws(' ', transform(sequence(1, 60), k -> hex(xxhash64(id, k))))")
+    words = spark.range(3200).select("id", text.alias("text"), F.lit(False).alias("mark"))
+    sent = []
+    for blocks in (64, 128):
+        rows = words.select((F.col("id") % blocks).alias("block"), "*").where(F.col("id") < 25 * blocks)
+        sent.append(lm_scoring.count_sequences(rows, blocks, fan_out=8)[0].count() / blocks)
+    assert sent[1] <= 1.1 * sent[0]
+
+
+def test_long_texts_are_counted_in_pieces(monkeypatch):
+    texts = ["one two three", "", "Ünder " * 40, "x"]
+    whole = language.counted(texts)
+    monkeypatch.setattr(language, "PIECE", 60)
+    cut = dict(zip(*map(list, language.counted(texts))))
+    assert sum(abs(n - cut.get(gram, 0)) for gram, n in zip(*whole)) <= 4 * 5
 
 
 def test_surrogates_keep_type_and_identity(spark, docs, no_docs, texts):
