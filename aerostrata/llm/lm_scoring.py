@@ -32,7 +32,7 @@ from aerostrata.llm.storage import stored
 from aerostrata.llm.vocabulary import Remembered
 
 BLOCK_BYTES = 1 << 23
-FAN_OUT = 64  # blocks that are merged at a stop, and parts that it sends to
+FAN_OUT = 256  # blocks that are merged at a stop, and parts that it sends to
 STRENGTH = 256.0  # how many observations the estimate without the word before is worth
 # Letters of scripts that are written without spaces count as words.
 UNSPACED = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿"

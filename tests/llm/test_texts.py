@@ -69,7 +69,7 @@ def test_scores_do_not_depend_on_the_blocks(docs, monkeypatch):
                             lm_scoring.score_by_difference(docs, targets).collect())
     whole = scores()
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", 3000)
-    for fan_out in (64, 3):
+    for fan_out in (256, 3):
         monkeypatch.setattr(lm_scoring, "FAN_OUT", fan_out)
         assert scores() == whole and len(whole) == docs.count()
 
