@@ -3,15 +3,16 @@
 Each profile is reduced to its mean temperature per altitude bin, a short
 fixed-length vector (one entry per bin of the axis). Bins a profile does not
 cover are filled with that bin's mean over all profiles, so missing coverage
-pulls a profile towards the average shape rather than towards zero. The
-vectors are clustered with Spark ML's distributed k-means.
+pulls a profile towards the average shape rather than towards zero.
+
+The vectors are clustered by k-means. Where it starts follows from the profiles'
+keys and not from the order or partitioning of the rows, and shapes are numbered
+from the coldest to the warmest: the same profiles always get the same labels.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostrata.functions.binning import BinAxis
@@ -39,30 +40,57 @@ def profile_vectors(samples: DataFrame, axis: BinAxis) -> DataFrame:
     return per_profile.select(*PROFILE_KEY, "covered", shape.alias("shape"))
 
 
-def cluster_profiles(samples: DataFrame, axis: BinAxis, k: int = 4,
-                     seed: int = 7, max_iter: int = 30) -> DataFrame:
+def _square_distance(shape: Column, centre: Column) -> Column:
+    return F.aggregate(F.zip_with(shape, centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0),
+                       lambda total, x: total + x)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The least (distance squared, cluster, centre) of ``shape`` to all centres."""
+    return F.array_min(F.array(*(F.struct(
+        _square_distance(F.col("shape"), F.array(*map(F.lit, centre))).alias("square"),
+        F.lit(k).alias("cluster"), F.array(*map(F.lit, centre)).alias("centre"))
+        for k, centre in enumerate(centres))))
+
+
+def _first_centres(vectors: DataFrame, k: int, seed: int) -> list[list[float]]:
+    """Profiles drawn one by one, each the likelier the farther it is from those
+    drawn before (by the square); chance comes from a hash of the profile's key."""
+    chance = (F.pmod(F.xxhash64(F.lit(seed), *PROFILE_KEY), F.lit(1 << 40)) + 1) / ((1 << 40) + 1.0)
+    centres: list[list[float]] = []
+    while len(centres) < k:
+        away = _nearest(centres)["square"] if centres else F.lit(1.0)
+        race = vectors.withColumn("_away", away).where("_away > 0")
+        drawn = race.agg(F.min_by("shape", F.struct(-F.log(chance) / F.col("_away"), *PROFILE_KEY))).first()[0]
+        if drawn is None:  # fewer different shapes than clusters
+            break
+        centres.append(drawn)
+    return centres
+
+
+def cluster_profiles(samples: DataFrame, axis: BinAxis, k: int = 4, seed: int = 7,
+                     max_iter: int = 30, close: float = 1e-4) -> DataFrame:
     """Assign each profile to one of ``k`` shapes.
 
     Returns orbit, inout, cluster, covered (bins observed), distance to the
-    cluster centre (K) and the centre profile as an array over the axis.
+    cluster centre (K) and the centre profile as an array over the axis. Centres
+    move until none moves by more than ``close`` kelvin, ``max_iter`` times at most.
     """
     checkpoint_root(samples.sparkSession)
     # k-means passes over its input once per iteration: materialise the
     # per-profile vectors (one short row per profile) instead of re-running
     # the deduplication and binning every pass.
-    vectors = profile_vectors(samples, axis).withColumn(
-        "features", array_to_vector("shape")).checkpoint()
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
-                   predictionCol="cluster").fit(vectors)
-    centres = model.clusterCenters()
-    spark = samples.sparkSession
-    centre_df = spark.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(centres)],
-        "cluster int, centre array<double>")
-    assigned = model.transform(vectors).withColumn("_v", vector_to_array("features"))
-    joined = assigned.join(F.broadcast(centre_df), "cluster")
-    dist = F.sqrt(F.aggregate(
-        F.zip_with(F.col("_v"), F.col("centre"), lambda a, b: (a - b) * (a - b)),
-        F.lit(0.0), lambda acc, x: acc + x))
-    return joined.select(*PROFILE_KEY, F.col("cluster").cast("int"), "covered",
-                         dist.alias("distance"), "centre")
+    vectors = profile_vectors(samples, axis).checkpoint()
+    centres = _first_centres(vectors, k, seed)
+    if not centres:
+        return vectors.select(*PROFILE_KEY, F.lit(0).alias("cluster"), "covered", F.lit(0.0).alias("distance"),
+                              F.col("shape").alias("centre"))
+    means = F.array(*(F.avg(F.col("shape")[b]) for b in range(axis.static_n_bins())))
+    for _ in range(max_iter):
+        found = vectors.groupBy(_nearest(centres)["cluster"].alias("cluster")).agg(means.alias("centre")).collect()
+        moved = {row["cluster"]: row["centre"] for row in found}
+        before, centres = centres, [moved.get(i, centre) for i, centre in enumerate(centres)]
+        if all(abs(a - b) <= close for old, new in zip(before, centres) for a, b in zip(old, new)):
+            break
+    near = vectors.withColumn("near", _nearest(sorted(centres, key=sum)))
+    return near.select(*PROFILE_KEY, "near.cluster", "covered", F.sqrt("near.square").alias("distance"), "near.centre")
