@@ -45,12 +45,16 @@ def _square_distance(shape: Column, centre: Column) -> Column:
                        lambda total, x: total + x)
 
 
+def _constant(values: list[float]) -> Column:
+    """An array of numbers as one expression, however long."""
+    return F.expr(f"array({', '.join(f'{float(x)!r}D' for x in values)})")
+
+
 def _nearest(centres: list[list[float]]) -> Column:
     """The least (distance squared, cluster, centre) of ``shape`` to all centres."""
     return F.array_min(F.array(*(F.struct(
-        _square_distance(F.col("shape"), F.array(*map(F.lit, centre))).alias("square"),
-        F.lit(k).alias("cluster"), F.array(*map(F.lit, centre)).alias("centre"))
-        for k, centre in enumerate(centres))))
+        _square_distance(F.col("shape"), _constant(centre)).alias("square"),
+        F.lit(k).alias("cluster"), _constant(centre).alias("centre")) for k, centre in enumerate(centres))))
 
 
 def _first_centres(vectors: DataFrame, k: int, seed: int) -> list[list[float]]:
@@ -85,11 +89,12 @@ def cluster_profiles(samples: DataFrame, axis: BinAxis, k: int = 4, seed: int =
     if not centres:
         return vectors.select(*PROFILE_KEY, F.lit(0).alias("cluster"), "covered", F.lit(0.0).alias("distance"),
                               F.col("shape").alias("centre"))
-    means = F.array(*(F.avg(F.col("shape")[b]) for b in range(axis.static_n_bins())))
     for _ in range(max_iter):
-        found = vectors.groupBy(_nearest(centres)["cluster"].alias("cluster")).agg(means.alias("centre")).collect()
-        moved = {row["cluster"]: row["centre"] for row in found}
-        before, centres = centres, [moved.get(i, centre) for i, centre in enumerate(centres)]
+        members = vectors.select("shape", _nearest(centres)["cluster"].alias("cluster")).select(
+            "cluster", F.posexplode("shape"))
+        before, centres = centres, [list(centre) for centre in centres]
+        for row in members.groupBy("cluster", "pos").agg(F.avg("col").alias("mean")).collect():
+            centres[row["cluster"]][row["pos"]] = row["mean"]
         if all(abs(a - b) <= close for old, new in zip(before, centres) for a, b in zip(old, new)):
             break
     near = vectors.withColumn("near", _nearest(sorted(centres, key=sum)))
