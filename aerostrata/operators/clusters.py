@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from aerostrata.functions.binning import BinAxis
 from aerostrata.operators.binned import with_bin
 from aerostrata.schema import PROFILE_KEY
-from aerostrata.session import checkpoint_root
+from aerostrata.sources.sinks import materialised
 
 
 def profile_vectors(samples: DataFrame, axis: BinAxis) -> DataFrame:
@@ -80,11 +80,10 @@ def cluster_profiles(samples: DataFrame, axis: BinAxis, k: int = 4, seed: int =
     cluster centre (K) and the centre profile as an array over the axis. Centres
     move until none moves by more than ``close`` kelvin, ``max_iter`` times at most.
     """
-    checkpoint_root(samples.sparkSession)
     # k-means passes over its input once per iteration: materialise the
     # per-profile vectors (one short row per profile) instead of re-running
     # the deduplication and binning every pass.
-    vectors = profile_vectors(samples, axis).checkpoint()
+    vectors = materialised(profile_vectors(samples, axis), "profile-shapes")
     centres = _first_centres(vectors, k, seed)
     if not centres:
         return vectors.select(*PROFILE_KEY, F.lit(0).alias("cluster"), "covered", F.lit(0.0).alias("distance"),
