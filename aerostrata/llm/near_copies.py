@@ -309,7 +309,11 @@ def near_copies(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-4
     id among them. ``links`` counts the other distinct texts that are similar to
     this one. Similarity is that of the sets of five-word sequences in lower
     case; a text of fewer words is one sequence. Texts without words are alone
-    only by their content: they share a class with each other and have no links.
+    only by their content: they share a class with each other and have no links, and
+    so do null texts, which count as empty. An empty table gives no rows.
+
+    A candidate pair is dropped early once the probability that it reaches the
+    threshold is below ``tolerance``; 0 compares all candidates exactly.
     """
     return _classed(docs, threshold, tolerance, id_col, text_col).select(
         F.col("id").alias(id_col), "class_id", "links")

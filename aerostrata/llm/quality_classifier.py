@@ -123,8 +123,8 @@ def held_out(id_col: str = "doc_id") -> Column:
 def train(docs: DataFrame, labels: DataFrame, most: int = 20_000, id_col: str = "doc_id",
           text_col: str = "text", label_col: str = "quality") -> Machine:
     """Fit on the labelled documents outside the held-out quarter: on all of
-    them, or on ``most`` of them, drawn by a hash of the id. Only their features
-    reach the driver. Null texts count as empty; without any labelled row the
+    them, or on ``most`` of them, drawn by a hash of the id. Where ids repeat among the
+    documents, twice ``most`` rows are used at most. Only their features reach the driver. Null texts count as empty; without any labelled row the
     machine gives every text the score 0.5."""
     drawn = (labels.where(F.col(label_col).isNotNull() & ~held_out(id_col))
              .select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
