@@ -2,32 +2,44 @@
 
 For a word, the encoding of a prefix ends in exactly one token, and what stands
 before that token is itself the encoding of a shorter prefix. So one pass over
-the word's letters gives the count at every prefix. Sums over the words answer
-how many tokens a text has and where it must be cut to fit a budget, without
-encoding anything again.
+the word's letters gives the count at every prefix. Strung together, the words'
+counts give a text's: how many tokens its first k characters have when encoded
+by themselves, for every k. They are stored as a table, which answers how many
+tokens a text has, and where it must be cut to fit any budget, without the text
+and without encoding anything again.
 """
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
+from operator import sub
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostrata.llm.vocabulary import START, Remembered, Vocabulary, vocabulary
+from aerostrata.llm.vocabulary import START, UNICODE, Remembered, Vocabulary, vocabulary
+
+GAPS = re.compile("[{s}]{{2,}}(?=[^{s}])".format(**UNICODE))
 
 
 class PrefixCounts:
-    """Token counts of texts and of their prefixes."""
+    """Token counts of texts and of their prefixes.
+
+    Counts are kept as steps: by how much each further character changes the
+    count. A step can be negative, as a character may complete a longer token.
+    """
 
     def __init__(self, vocab: Vocabulary):
         if vocab.lowered:
             raise ValueError("prefix counts need a vocabulary that keeps white space")
         self.vocab = vocab
-        self.of_word = Remembered(lambda word: self.letters(vocab.spelled(word))[-1])
+        self.of_word = Remembered(self.word_steps)
 
     def letters(self, letters: str) -> list[int]:
         """Tokens of every prefix of a word, from the empty one on."""
@@ -39,33 +51,56 @@ class PrefixCounts:
                 last[end], counts[end] = token, counts[end - length] + 1
         return counts
 
-    def count(self, text: str) -> int:
-        parts = self.vocab.parts(text)
-        known = self.of_word.__getitem__
-        return len(parts) // 2 + sum(sum(map(known, self.vocab.words(p))) for p in parts[::2])
-
-    def fitting(self, text: str, budget: int) -> int:
-        """Characters of the longest prefix that has at most ``budget`` tokens
-        and ends where a token of its own encoding can end."""
-        done = used = 0
+    def word_steps(self, word: str) -> bytes:
+        counts = self.letters(self.vocab.spelled(word))
+        if not word.isascii():
+            sizes = (len(c.encode("utf-8", "replace")) for c in word)
+            counts = [counts[end] for end in accumulate(sizes, initial=0)]
+        if len(word) == 3 and word[0] == "'" and word[1].isalpha():
+            counts[2] = 2  # without its last letter it isn't a contraction but two words
+        return array("h", map(sub, counts[1:], counts)).tobytes()
+
+    def _total(self, word: str) -> int:
+        return int(np.frombuffer(self.of_word[word], np.int16).sum())
+
+    def _ordinary(self, text: str, words: list[str]) -> np.ndarray:
+        """Steps of a text without special strings."""
+        steps = np.frombuffer(b"".join(map(self.of_word.__getitem__, words)), np.int16)
+        if not GAPS.search(text):
+            return steps
+        steps = steps.copy()
+        for gap in GAPS.finditer(text):
+            # The last white space goes with what follows, unless the text ends with it.
+            run, end = gap[0], gap.end()
+            more = self._total(run) - self._total(run[:-1]) - self._total(run[-1])
+            steps[end - 1] += more
+            steps[end] -= more
+        return steps
+
+    def steps(self, text: str) -> np.ndarray:
+        """By how much each character changes the token count."""
+        out, last = [], ""
         for k, part in enumerate(self.vocab.parts(text)):
-            words = [part] if k % 2 else self.vocab.words(part)
-            sums = list(accumulate([1] if k % 2 else map(self.of_word.__getitem__, words)))
-            if not sums or used + sums[-1] <= budget:
-                done, used = done + len(part), used + (sums[-1] if sums else 0)
+            if k % 2 == 0:
+                words = self.vocab.words(part)
+                out.append(self._ordinary(part, words))
+                last = words[-1] if words else ""
                 continue
-            whole = next(i for i, n in enumerate(sums) if used + n > budget)
-            done += sum(map(len, words[:whole]))
-            used += sums[whole - 1] if whole else 0
-            if k % 2:
-                return done
-            word = words[whole]
-            counts = self.letters(self.vocab.spelled(word))
-            ends = list(accumulate((len(c.encode("utf-8", "replace")) for c in word), initial=0))
-            if word[0] == "'" and len(word) == 3 and word[1].isalpha():
-                ends = ends[:2]  # a shorter prefix isn't a contraction yet
-            return done + max(i for i, e in enumerate(ends) if used + counts[e] <= budget)
-        return done
+            # Until it is complete, a special string is ordinary text behind the last word.
+            begun = last + part[:-1]
+            own = self._ordinary(begun, self.vocab.words(begun)).astype(np.int64)
+            counts = np.append(np.cumsum(own)[len(last):], self._total(last) + 1)
+            out.append(np.diff(counts, prepend=self._total(last)).astype(np.int16))
+        return np.concatenate(out)
+
+    def count(self, text: str) -> int:
+        return int(self.steps(text).sum())
+
+
+def longest_fitting(steps: np.ndarray, budget: int) -> int:
+    """Characters of the longest prefix that has at most ``budget`` tokens."""
+    fits = np.flatnonzero(np.cumsum(steps, dtype=np.int32) <= budget)
+    return int(fits[-1]) + 1 if len(fits) else 0
 
 
 @lru_cache(maxsize=2)
@@ -73,28 +108,49 @@ def prefix_counts(source: str) -> PrefixCounts:
     return PrefixCounts(vocabulary(source))
 
 
-def count_tokens(docs: DataFrame, vocabulary_json: str, limit: int = 512,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Bytes and tokens of every text, whether it exceeds ``limit`` tokens, and
-    how many characters of it fit into the limit (``fit_chars``).
+def prefix_table(docs: DataFrame, vocabulary_json: str, id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """The token counts at every prefix of every text, to be stored and asked
+    later with ``within_budget``: the id, ``n_bytes``, ``n_tokens`` and ``steps``,
+    by how much each character changes the count (little-endian 16-bit integers).
 
     One row per input row, repeated rows included. A null text counts as empty:
-    0 bytes, 0 tokens. Other columns are ignored. No shuffle.
+    0 bytes, 0 tokens, no steps. Other columns are ignored. No shuffle.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = prefix_counts(vocabulary_json)
         for batch in batches:
-            n = [counts.count(t) for t in batch["text"]]
-            fit = [counts.fitting(t, limit) if k > limit else len(t)
-                   for t, k in zip(batch["text"], n)]
+            steps = [counts.steps(t) for t in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "n_bytes": batch["n_bytes"],
-                                "n_tokens": n, "fit_chars": fit})
+                                "n_tokens": [int(s.sum(dtype=np.int64)) for s in steps],
+                                "steps": [s.tobytes() for s in steps]})
 
     text = F.coalesce(F.col(text_col), F.lit(""))
     return (docs.select(F.col(id_col).alias("id"), text.alias("text"),
                         F.octet_length(text).cast("long").alias("n_bytes"))
-            .mapInPandas(run, f"id {kind}, n_bytes long, n_tokens long, fit_chars long")
-            .select(F.col("id").alias(id_col), "n_bytes", "n_tokens",
-                    (F.col("n_tokens") > limit).alias("over_limit"), "fit_chars"))
+            .mapInPandas(run, f"id {kind}, n_bytes long, n_tokens long, steps binary")
+            .withColumnRenamed("id", id_col))
+
+
+def within_budget(prefixes: DataFrame, limit: int) -> DataFrame:
+    """For every row of a ``prefix_table``: whether its text exceeds ``limit``
+    tokens (``over_limit``), and how many characters the longest prefix has that
+    fits into them (``fit_chars``), in place of the steps. The texts aren't read."""
+
+    @F.pandas_udf("long")
+    def fitting(steps: pd.Series) -> pd.Series:
+        return steps.map(lambda s: longest_fitting(np.frombuffer(s, np.int16), limit)).astype("int64")
+
+    return prefixes.select(*(c for c in prefixes.columns if c != "steps"),
+                           (F.col("n_tokens") > limit).alias("over_limit"),
+                           fitting("steps").alias("fit_chars"))
+
+
+def count_tokens(docs: DataFrame, vocabulary_json: str, limit: int = 512,
+                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Bytes and tokens of every text, whether it exceeds ``limit`` tokens, and
+    how many characters of it fit into the limit (``fit_chars``): the answers of
+    a ``prefix_table`` for one budget, without storing it."""
+    return within_budget(prefix_table(docs, vocabulary_json, id_col, text_col), limit)

@@ -21,7 +21,25 @@ import regex
 LATIN = {"s": r"\t-\r \x85\xa0", "L": r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff",
          "N": r"0-9\xb2\xb3\xb9\xbc-\xbe"}
 UNICODE = {"s": r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000",
-           "L": r"\p{L}", "N": r"\p{N}"}
+           "L": r"[\p{L}--[<newer>]]", "N": r"[\p{N}--[<newer>]]"}
+# Vocabularies are defined with the letters and numbers of Unicode 16; these came later.
+NEWER = """558 58b-58c 88f c5c cdc 208f 209d-209f a7ce-a7cf a7d2 a7d4 a7dd a7e2 a7f1 ab6c-ab6d
+107bb-107bf 10940-10959 10ec5-10ec7 10ed9-10eee 11b0a 11db0-11ddb 11de0-11de9 11df1 1246f
+12475-1247f 12550-12686 16ea0-16eb8 16ebb-16ed3 16ff2-16ff6 187f8-187ff 18cd6-18cda 18d09-18d20
+18d80-18df2 18e00-19191 191a0-191d2 1b123-1b128 1b168 1d6a6 1df1f-1df24 1df2b-1df81 1df90-1df96
+1dfcd-1dfff 1e6c0-1e6de 1e6e0-1e6e2 1e6e4-1e6e5 1e6e7-1e6ed 1e6f0-1e6f4 1e6fe-1e6ff 2b73a-2b73f
+2b81e 2cea2-2cead 323b0-33479 3d000-3fc3f"""
+# Combining marks that came after Unicode 9, whose rules of composition apply: they neither
+# change places with other marks nor join a letter.
+NEWER_MARKS = """7fd 898-89f 8ca-8d3 9fe c3c d3b-d3c eba 1715 1abf-1ace 1df6-1dfa a82c 10d24-10d27
+10eab-10eac 10efd-10eff 10f46-10f50 10f82-10f85 11070 1133b 1145e 11839-1183a 11930 1193d-1193e 11943
+119e0 11a34 11a47 11a99 11d42 11d44-11d45 11d97 11f41-11f42 16ff0-16ff1 1e08f 1e130-1e136 1e2ae
+1e2ec-1e2ef 1e4ec-1e4ef"""
+# Capitals that Python's own tables don't know yet, and their small letters.
+NEWER_CAPITALS = {0x1c89: 0x1c8a, 0xa7cb: 0x264, 0xa7cc: 0xa7cd, 0xa7ce: 0xa7cf, 0xa7d2: 0xa7d3,
+                  0xa7d4: 0xa7d5, 0xa7da: 0xa7db, 0xa7dc: 0x19b,
+                  **{c: c + 0x20 for c in range(0x10d50, 0x10d66)},
+                  **{c: c + 0x1b for c in range(0x16ea0, 0x16eb9)}}
 CONTRACTION = "'(?:[stmd]|re|ve|ll)"
 # Stands for the end-of-word suffix; no byte is written with this character.
 WORD_END = "\n"
@@ -29,9 +47,34 @@ WORD_END = "\n"
 START = (1 << 17) - 1
 
 
+def _ranges(listed: str) -> str:
+    """Hexadecimal code points and ranges as the inside of a character class."""
+    return "".join(re.sub("[0-9a-f]+", lambda m: rf"\U{int(m[0], 16):08x}", listed).split())
+
+
 def _patterns(template: str):
     fill = lambda names: re.sub(r"<(\w)>", lambda m: names[m[1]], template)
-    return re.compile(fill(LATIN)), regex.compile(fill(UNICODE))
+    return re.compile(fill(LATIN)), regex.compile(
+        fill(UNICODE).replace("<newer>", _ranges(NEWER)), regex.V1)
+
+
+_NEWER_MARKS = re.compile(f"([{_ranges(NEWER_MARKS)}])")
+_NEWER_CAPITALS = re.compile("[%s]" % "".join(map(chr, NEWER_CAPITALS)))
+
+
+def composed(text: str) -> str:
+    """The text with letters and marks composed (NFC) as of Unicode 9."""
+    if unicodedata.is_normalized("NFC", text) and not _NEWER_MARKS.search(text):
+        return text
+    return "".join(unicodedata.normalize("NFC", part) for part in _NEWER_MARKS.split(text))
+
+
+def lowered(text: str) -> str:
+    """Every letter in lower case by itself, wherever it stands in a word."""
+    text = text.replace("Σ", "σ")
+    if _NEWER_CAPITALS.search(text):
+        text = text.translate(NEWER_CAPITALS)
+    return text.lower()
 
 
 SPACED = _patterns(CONTRACTION + "| ?[<L>]+| ?[<N>]+| ?[^<s><L><N>]+|[<s>]+(?![^<s>])|[<s>]+")
@@ -76,9 +119,7 @@ class Vocabulary:
     def words(self, text: str) -> list[str]:
         """The words of ordinary text; merges never cross them."""
         if self.lowered:
-            if not text.isascii():
-                text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-            text = text.lower()
+            text = text.lower() if text.isascii() else lowered(composed(text))
         latin, full = LOWERED if self.lowered else SPACED
         try:
             text.isascii() or text.encode("latin-1")

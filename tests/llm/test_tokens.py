@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from .conftest import vocabulary_text
 SPACED, LOWERED = "byte_bpe_50k.json", "word_bpe_49k.json"
 
 
+@lru_cache
 def library(name):
     return Tokenizer.from_str(vocabulary_text(name))
 
@@ -34,13 +36,45 @@ def test_counts_match_the_library(docs, no_docs, texts):
     assert token_counts.count_tokens(no_docs, vocabulary_text(SPACED)).count() == 0
 
 
-@settings(max_examples=150, deadline=None)
-@given(st.text(alphabet="ab'rels  \n!é1½", max_size=25), st.integers(0, 8))
-def test_longest_prefix_within_a_budget(text, budget):
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([*"ab'rels  \n!é1½\u3000日", "'re", "'ll", "the", "<|endoftext|>", "<|"]),
+                max_size=20).map("".join), st.integers(0, 8))
+def test_counts_at_every_prefix(text, budget):
     own, counts = library(SPACED), token_counts.prefix_counts(vocabulary_text(SPACED))
-    fits = counts.fitting(text, budget)
-    assert len(own.encode(text[:fits], add_special_tokens=False).ids) <= budget
-    assert counts.count(text) == len(own.encode(text, add_special_tokens=False).ids)
+    expected = [len(own.encode(text[:k], add_special_tokens=False).ids) for k in range(len(text) + 1)]
+    steps = counts.steps(text)
+    assert [0, *np.cumsum(steps).tolist()] == expected
+    fits = max(k for k, n in enumerate(expected) if n <= budget)
+    assert token_counts.longest_fitting(steps, budget) == fits
+
+
+def test_stored_counts_answer_any_budget(docs, texts, spark, tmp_path):
+    path = str(tmp_path / "prefixes")
+    token_counts.prefix_table(docs, vocabulary_text(SPACED)).write.parquet(path)
+    own = library(SPACED)
+    for budget in (0, 7, 150):
+        for row in token_counts.within_budget(spark.read.parquet(path), budget).collect():
+            text = texts[row.doc_id] or ""
+            size = lambda k: len(own.encode(text[:k], add_special_tokens=False).ids)
+            assert row.over_limit == (size(len(text)) > budget) and size(row.fit_chars) <= budget
+            assert row.fit_chars == len(text) or size(row.fit_chars + 1) > budget
+
+
+def test_all_characters_match_the_library():
+    """Every code point, between letters, numbers and marks. Of the large blocks of
+    ideographs and syllables, each 64th row of 64 stands for the others."""
+    spaced, lowered = library(SPACED), library(LOWERED)
+    counts = token_counts.prefix_counts(vocabulary_text(SPACED))
+    ids = codec.codec(vocabulary_text(LOWERED))
+    for start in range(0, 0x34000, 64):
+        large = 0x3400 <= start < 0xF900 and not 0xA000 <= start < 0xAC00 or 0x17000 <= start < 0x18C00 or (
+            start >= 0x20000)
+        if 0xD800 <= start < 0xE000 or large and start % 4096:
+            continue
+        text = " ".join(f"a{c}1{c}\u0323\u0301" for c in map(chr, range(start, start + 64)))
+        assert counts.count(text) == len(spaced.encode(text, add_special_tokens=False).ids), hex(start)
+        expected = np.array(lowered.encode(text, add_special_tokens=False).ids, "<u4")
+        assert ids.encode(text) == expected.tobytes(), hex(start)
 
 
 def test_round_trip_matches_the_library(docs, texts):
