@@ -19,10 +19,11 @@ from itertools import accumulate
 from operator import sub
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerostrata.functions.batches import split_by_size
 from aerostrata.llm.vocabulary import START, UNICODE, Remembered, Vocabulary, vocabulary
 
 GAPS = re.compile("[{s}]{{2,}}(?=[^{s}])".format(**UNICODE))
@@ -108,6 +109,19 @@ def prefix_counts(source: str) -> PrefixCounts:
     return PrefixCounts(vocabulary(source))
 
 
+def _count_batches(vocabulary_json: str):
+    """Texts to their steps, for about 1 MB of texts at a time: steps take twice the room."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = prefix_counts(vocabulary_json)
+        for batch in split_by_size(batches, "text"):
+            steps = [counts.steps(t) for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column("id"), "n_bytes": batch.column("n_bytes"),
+                "n_tokens": pa.array([int(s.sum(dtype=np.int64)) for s in steps], pa.int64()),
+                "steps": pa.array([s.tobytes() for s in steps], pa.binary())})
+    return run
+
+
 def prefix_table(docs: DataFrame, vocabulary_json: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """The token counts at every prefix of every text, to be stored and asked
@@ -119,18 +133,10 @@ def prefix_table(docs: DataFrame, vocabulary_json: str, id_col: str = "doc_id",
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = prefix_counts(vocabulary_json)
-        for batch in batches:
-            steps = [counts.steps(t) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "n_bytes": batch["n_bytes"],
-                                "n_tokens": [int(s.sum(dtype=np.int64)) for s in steps],
-                                "steps": [s.tobytes() for s in steps]})
-
     text = F.coalesce(F.col(text_col), F.lit(""))
     return (docs.select(F.col(id_col).alias("id"), text.alias("text"),
                         F.octet_length(text).cast("long").alias("n_bytes"))
-            .mapInPandas(run, f"id {kind}, n_bytes long, n_tokens long, steps binary")
+            .mapInArrow(_count_batches(vocabulary_json), f"id {kind}, n_bytes long, n_tokens long, steps binary")
             .withColumnRenamed("id", id_col))
 
 
@@ -139,9 +145,10 @@ def within_budget(prefixes: DataFrame, limit: int) -> DataFrame:
     tokens (``over_limit``), and how many characters the longest prefix has that
     fits into them (``fit_chars``), in place of the steps. The texts aren't read."""
 
-    @F.pandas_udf("long")
-    def fitting(steps: pd.Series) -> pd.Series:
-        return steps.map(lambda s: longest_fitting(np.frombuffer(s, np.int16), limit)).astype("int64")
+    @F.arrow_udf("long")
+    def fitting(steps: pa.Array) -> pa.Array:
+        return pa.array([longest_fitting(np.frombuffer(s.as_buffer(), np.int16), limit) for s in steps],
+                        pa.int64())
 
     return prefixes.select(*(c for c in prefixes.columns if c != "steps"),
                            (F.col("n_tokens") > limit).alias("over_limit"),

@@ -7,6 +7,7 @@ import zlib
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,6 +61,14 @@ def test_stored_counts_answer_any_budget(docs, texts, spark, tmp_path):
             assert row.fit_chars == len(text) or size(row.fit_chars + 1) > budget
 
 
+def test_counts_leave_the_task_before_all_texts_are_read():
+    texts = ["ab " * 100_000] * 12
+    whole = pa.RecordBatch.from_pydict({"id": range(12), "text": texts, "n_bytes": [300_000] * 12})
+    parts = list(token_counts._count_batches(vocabulary_text(SPACED))(iter([whole])))
+    assert [k for part in parts for k in part.column("id").to_pylist()] == list(range(12))
+    assert max(part.num_rows for part in parts) <= 4
+
+
 def test_all_characters_match_the_library():
     """Every code point, between letters, numbers and marks. Of the large blocks of
     ideographs and syllables, each 64th row of 64 stands for the others."""
