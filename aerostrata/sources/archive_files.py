@@ -19,6 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostrata.functions.batches import split_by_size
 from aerostrata.functions.names import archive_of, file_name
 from aerostrata.schema import PROFILE_ARRAYS, PROFILE_FILE_SCHEMA
 
@@ -116,7 +117,8 @@ def _decode_batches(decoder: Decoder):
     def run(batches):
         import pyarrow as pa
         list_type = pa.list_(pa.float64())
-        for batch in batches:
+        # Decoded numbers take many times the room of the files, so few are held at once.
+        for batch in split_by_size(batches, "content"):
             decoded = []
             for content in batch.column("content").to_pylist():
                 try:
@@ -138,8 +140,8 @@ def decode_profile_files(scanned: DataFrame, decoder: Decoder) -> DataFrame:
 
     ``scanned`` comes from ``scan_archive``; contents are read and decoded by
     the tasks and never pass through the driver. Files without a ``file_id`` get
-    a hash of path and modification time, stable across re-listings. The number of files per
-    Arrow batch follows ``spark.sql.execution.arrow.maxRecordsPerBatch``.
+    a hash of path and modification time, stable across re-listings. A task decodes
+    about 1 MB of contents at a time, however many files it reads.
     """
     files = scanned
     if "file_id" not in scanned.columns:

@@ -9,9 +9,10 @@ from __future__ import annotations
 import json
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from aerostrata.sources.archive_files import (decode_profile_files, list_profile_files,
+from aerostrata.sources.archive_files import (_decode_batches, decode_profile_files, list_profile_files,
                                               scan_archive)
 from aerostrata.sources.profile_files import flatten_files, with_file_checks
 
@@ -59,6 +60,20 @@ def test_list_decode_and_flatten(spark, tmp_path):
     assert str(rows[0].datetime) == "2015-02-01 00:00:00.500000"
 
 
+def test_files_are_decoded_in_small_groups():
+    """A task that reads many files hands on the first ones before it decodes the last."""
+    seen = []
+    content = json.dumps({"pressure": [0.5] * 40_000}).encode()  # made up, 200 kB
+    whole = pa.RecordBatch.from_pydict({"file_id": range(30), "path": ["p"] * 30, "length": [1] * 30,
+                                        "modified_at": [None] * 30, "content": [content] * 29 + [None]})
+    parts = _decode_batches(lambda raw: seen.append(1) or _json_decoder(raw))(iter([whole]))
+    first = next(parts)
+    assert len(seen) == first.num_rows <= 6
+    rest = list(parts)
+    assert [k for part in [first, *rest] for k in part.column("file_id").to_pylist()] == list(range(30))
+    assert rest[-1].column("pressure").to_pylist()[-1] is None
+
+
 def test_ragged_profiles_pad_the_shorter_side(spark):
     rows = [(1, "p/temperature_profiles_v01r00/temp_1in_v01r00.sav", 0, None,
              [1.0, 2.0, 3.0], [5.0, 6.0, 7.0], [1.0, 1.0, 1.0], [0.0], [0.0], [0.0], [1.0],
