@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerostrata.functions.batches import small_batches
 from aerostrata.plans.archive import winning_file_rows
 from aerostrata.plans.axes import LON_10
 from aerostrata.plans.climatology import altitude_grid
@@ -23,7 +24,8 @@ def decode_archive_files(spark: SparkSession, data_dir: str, version: int = 1,
     row, with every array NULL."""
     chosen = select_files(read_table(spark, data_dir, "raw_profile_files"), version, revision, name_glob)
     path = out_dir or work_dir(spark, "decoded_files")
-    decode_profile_files(chosen, decoder).write.mode("errorifexists").parquet(path)
+    with small_batches(spark):  # or each Python worker would hold up to 64 MB of contents
+        decode_profile_files(chosen, decoder).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

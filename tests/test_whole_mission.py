@@ -9,7 +9,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from aerostrata.functions.batches import BATCH_BYTES
 from aerostrata.plans import climatology, profile_structure, raw_archive
+from aerostrata.sources import archive_files
 from aerostrata.sources.archive_files import decode_json
 from aerostrata.sources.tables import samples
 
@@ -80,6 +82,30 @@ def test_decoded_table_has_a_row_for_every_listed_file(spark, sf_small):
             np.testing.assert_array_equal(np.array(row.temp, float), [t for _, t in temp])
 
 
+def test_tasks_receive_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    # 30 made-up files of 200 kB, read by one task.
+    content = json.dumps({"pressure": [0.5] * 40_000}).encode()
+    rows = [(k, f"/a/temperature_profiles_v01r00/temp_{700 + k}in_v01r00.sav", len(content), None, content)
+            for k in range(30)]
+    spark.createDataFrame(rows, "file_id long, path string, length long, modified_at timestamp, "
+                          "content binary").coalesce(1).write.parquet(f"{tmp_path}/raw_profile_files.parquet")
+    noted, split = tmp_path / "received", archive_files.split_by_size
+
+    def noting(batches, column):
+        for batch in batches:
+            with noted.open("a") as out:
+                print(batch.num_rows, file=out)
+            yield from split([batch], column)
+
+    monkeypatch.setattr(archive_files, "split_by_size", noting)
+    before = spark.conf.get(BATCH_BYTES, None)
+    decoded = raw_archive.decode_archive_files(spark, str(tmp_path))
+    assert decoded.where("size(pressure) = 40000").count() == 30
+    received = [int(line) for line in noted.read_text().split()]
+    assert sum(received) == 30 and max(received) <= 6
+    assert spark.conf.get(BATCH_BYTES, None) == before
+
+
 def test_rebuilt_grid_counts_the_winning_files(spark, sf_small):
     from aerostrata.functions.names import with_name_fields
     raw = with_name_fields(spark.read.parquet(f"{sf_small}/raw_profile_files.parquet")).toPandas()
